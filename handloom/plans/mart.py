@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from handloom import schemas
 from handloom.operators.quality import ConstraintError, failed_rules, rule_violations
+from handloom.plans import incremental
 from handloom.plans.report import NEWEST_STAMP, build_report, report_columns
 from handloom.sources.store import TableStore
 from handloom.sources.tables import Warehouse
@@ -76,3 +77,33 @@ def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period
         return Published(report, log, violations, False, run.run_id)
     run.commit()
     return Published(report, log, violations, True, run.run_id)
+
+
+def publish_state(store: TableStore, report: DataFrame, log: DataFrame, tag: str | None = None) -> None:
+    """Publish a report and its log as they are (for example a report restored from its log)."""
+    run = store.begin()
+    run.write(REPORT_TABLE, report_columns(report))
+    run.write(LOG_TABLE, log.select("id", "load_dttm"))
+    run.commit(tag)
+
+
+def refresh_published(store: TableStore, warehouse: Warehouse, top_scope: str = "period",
+                      ties: str = "first", tag: str | None = None) -> incremental.Refresh:
+    """Refresh the report published in ``store`` from ``warehouse`` and publish report and log together.
+
+    Nothing is published when the delta is empty, so a rerun with no new load changes nothing.
+    """
+    run = store.begin()
+    prior = store.read(REPORT_TABLE)
+    log = store.read(LOG_TABLE)
+    result = incremental.refresh(warehouse, prior, log, top_scope, ties, scratch=run.scratch)
+    if not result.changed:
+        return result
+    report = run.write(REPORT_TABLE, result.report)
+    new_log = run.write(LOG_TABLE, result.log)
+    violations = report_rules(report, ties)
+    failed = failed_rules(violations)
+    if failed:
+        raise ConstraintError(f"refreshed report breaks its rules: {', '.join(failed)}")
+    run.commit(tag)
+    return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True)
