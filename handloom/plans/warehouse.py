@@ -125,12 +125,16 @@ def resolve_keys(staged: DataFrame, d_craftsman: DataFrame, d_product: DataFrame
                          "order_completion_date", "order_status", "source_order_id", "received_at")
 
 
+def fact_order() -> list:
+    """Which source row wins a fact key: latest ``received_at``, then the largest shop order id,
+    then the smallest status and completion date, NULLs last."""
+    return [newest_first("received_at"), F.col("source_order_id").isNull(), -F.col("source_order_id"),
+            *nulls_last("order_status", "order_completion_date")]
+
+
 def fact_winners(resolved: DataFrame) -> DataFrame:
-    """One source row per fact key: latest ``received_at``, then the largest shop order id, then the
-    smallest status and completion date, NULLs last."""
-    order = [newest_first("received_at"), F.col("source_order_id").isNull(), -F.col("source_order_id"),
-             *nulls_last("order_status", "order_completion_date")]
-    return pick_one(resolved, list(FACT_KEYS), order, list(FACT_UPDATES))
+    """One source row per fact key, chosen by ``fact_order``."""
+    return pick_one(resolved, list(FACT_KEYS), fact_order(), list(FACT_UPDATES))
 
 
 def merge_fact(f_order: DataFrame, resolved: DataFrame, load_ts: datetime, skip_unchanged: bool = False) -> DataFrame:
