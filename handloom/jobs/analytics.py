@@ -297,3 +297,8 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible one percent sample of warehouse facts, stratified by order status, for audits."""
     return stratified_sample(read_table(spark, data_dir, "f_order"), "order_status", "order_id", fraction, seed)
+
+
+def approx_top_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop craftsmen carrying at least one percent of all feed rows, with their row counts."""
+    return A.top_row_carriers(read_table(spark, data_dir, "craft_products_orders"), "craftsman_id", 0.01)

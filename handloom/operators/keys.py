@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "_slice"
+# Up to this many rows, positions are numbered in one task after a count proves the size; above
+# it, the range-partitioned path runs, whose tasks each hold one slice.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _slices(df: DataFrame, partitions: int | None) -> int:
@@ -28,12 +31,18 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position",
-                      start: int = 1, partitions: int | None = None) -> DataFrame:
+                      start: int = 1, partitions: int | None = None,
+                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``position_col``: ``start``, ``start + 1``, ... following ``order``.
 
     ``order`` items are column names or sort expressions such as ``F.col("x").desc_nulls_last()``.
+    Inputs of at most ``single_task_rows`` rows (checked with a count) are numbered by one window
+    in one task; larger inputs are range-partitioned so that no task holds more than a slice.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if single_task_rows and df.count() <= single_task_rows:
+        everything = Window.orderBy(*order_cols)
+        return df.withColumn(position_col, (F.row_number().over(everything) + (start - 1)).cast("bigint"))
     ranged = (df.repartitionByRange(_slices(df, partitions), *order_cols)
               .withColumn(_PID, F.spark_partition_id())
               .checkpoint(eager=True))

@@ -257,3 +257,14 @@ def approx_distinct_customers_by_month(f_order: DataFrame, rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")))
 
 
+
+
+def top_row_carriers(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys carrying at least ``min_share`` of all rows, with their row counts.
+
+    A grouped count combines inside each task before the shuffle (one partial row per key and
+    task), so counting is as cheap as a scan and the counts are exact; the total is one scalar.
+    """
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.filter(F.col(key).isNotNull()).count()
+    return counts.filter(F.col("_n") >= F.lit(min_share * total)).select(key, F.col("_n").cast("double").alias("estimated_rows"))

@@ -169,13 +169,16 @@ def _lazy(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_warehouse(warehouse: Warehouse, feeds: Feeds, load_ts: datetime, skip_unchanged: bool = False,
-                   materialize: Materialize = _lazy, scratch: Materialize = _lazy) -> Warehouse:
+                   materialize: Materialize = _lazy, scratch: Materialize = _lazy,
+                   report_skipped: bool = False) -> Warehouse:
     """Run the whole load: stage, merge three dimensions, resolve keys, merge the fact.
 
     ``materialize(name, df)`` is called on each new table (for example ``Run.write``, which writes it
     into the uncommitted run and returns the written copy, so the merged dimensions are computed
     once although the fact merge reads them again); ``scratch`` does the same for the staged rows,
-    which four steps read. Returns the four new tables; the caller publishes them together.
+    which four steps read. With ``report_skipped``, staged rows whose natural key has a NULL are
+    materialized as ``skipped_natural_keys``. Returns the four new tables; the caller publishes
+    them together.
     """
     staged = scratch("staged", stage_sources(feeds.orders, feeds.customers))
     dims = {spec.table: materialize(spec.table, merge_dimension(getattr(warehouse, spec.table), staged, spec,
@@ -183,4 +186,6 @@ def load_warehouse(warehouse: Warehouse, feeds: Feeds, load_ts: datetime, skip_u
             for spec in DIMENSIONS}
     resolved = resolve_keys(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     fact = materialize("f_order", merge_fact(warehouse.f_order, resolved, load_ts, skip_unchanged))
+    if report_skipped:
+        materialize("skipped_natural_keys", skipped_rows(staged))
     return Warehouse(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)

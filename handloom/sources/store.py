@@ -32,24 +32,31 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._head: tuple[int, dict[str, str], str | None] | None = None
 
     # -- reading ---------------------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(_COMMIT_SCHEMA + ", seq INT").parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
 
-    def head(self) -> tuple[int, dict[str, str], str | None]:
-        """Return (sequence number, table -> folder, tag) of the newest commit; (0, {}, None) if none."""
+    def head(self, refresh: bool = False) -> tuple[int, dict[str, str], str | None]:
+        """Return (sequence number, table -> folder, tag) of the newest commit; (0, {}, None) if none.
+
+        The store assumes a single writer, so the newest commit is read from storage once and then
+        kept up to date by this object's own commits; ``refresh=True`` reads it again.
+        """
+        if self._head is not None and not refresh:
+            return self._head
         commits = self._commits()
-        if commits is None:
-            return 0, {}, None
-        top = commits.agg(F.max("seq")).first()[0]
-        if top is None:
-            return 0, {}, None
-        rows = commits.filter(F.col("seq") == top).select("table_name", "path", "tag").collect()
-        return int(top), {r.table_name: r.path for r in rows}, (rows[0].tag if rows else None)
+        head: tuple[int, dict[str, str], str | None] = (0, {}, None)
+        if commits is not None:
+            rows = commits.filter(F.col("seq") == commits.agg(F.max("seq")).first()[0]).collect()
+            if rows:
+                head = (int(rows[0].seq), {r.table_name: r.path for r in rows}, rows[0].tag)
+        self._head = head
+        return head
 
     def tables(self) -> dict[str, str]:
         return self.head()[1]
@@ -126,4 +133,5 @@ class Run:
         record = self.store.spark.createDataFrame(
             [(name, path, self.run_id, tag, now) for name, path in sorted(paths.items())], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.store.root}/_commits/seq={seq + 1}")
+        self.store._head = (seq + 1, paths, tag)
         return self.run_id
