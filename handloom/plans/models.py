@@ -92,8 +92,8 @@ class MedianDaysModel:
 
 def listing_text(col_name: str = "product_name", col_desc: str = "product_description"):
     """Name and description as one lower-cased, trimmed text (case and surrounding spaces never matter)."""
-    return F.lower(F.trim(F.concat_ws(" ", F.coalesce(F.col(col_name), F.lit("")),
-                                      F.coalesce(F.col(col_desc), F.lit("")))))
+    parts = [F.lower(F.trim(F.coalesce(F.col(c), F.lit("")))) for c in (col_name, col_desc)]
+    return F.trim(F.concat_ws(" ", *parts))
 
 
 def category_pipeline(num_features: int = 1 << 15) -> Pipeline:
