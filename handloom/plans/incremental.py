@@ -145,6 +145,7 @@ class Refresh:
     inserted: DataFrame
     updated: DataFrame
     changed: bool
+    published: bool = False
 
 
 def refresh(warehouse: Warehouse, prior: DataFrame, log: DataFrame, top_scope: str = "period", ties: str = "first",

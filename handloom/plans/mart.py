@@ -54,12 +54,13 @@ def log_row(spark: SparkSession, log: DataFrame | None, stamp) -> DataFrame | No
 
 
 def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period", ties: str = "first",
-               strict: bool = False) -> Published:
+               strict: bool = False, enforce_rules: bool = True) -> Published:
     """Reset the report and its log, build the report from the whole warehouse and publish both.
 
     The log gets one row: the newest stamp of the four tables among the facts used (none if there
     are none). If a rule fails the run is not published; with ``strict`` a ``ConstraintError`` is
-    raised, otherwise the unpublished candidate is returned with ``published=False``.
+    raised, otherwise the unpublished candidate is returned with ``published=False``. With
+    ``enforce_rules=False`` failed rules are only logged and the report is published.
     """
     spark = store.spark
     run = store.begin()
@@ -70,7 +71,9 @@ def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period
     log = run.write(LOG_TABLE, new_log if new_log is not None else spark.createDataFrame([], schemas.LOAD_LOG))
     violations = report_rules(report, ties)
     failed = failed_rules(violations)
-    if failed:
+    if failed and not enforce_rules:
+        logging.getLogger(__name__).warning("report published although rules failed: %s", ", ".join(failed))
+    elif failed:
         logging.getLogger(__name__).warning("report not published; failed rules: %s", ", ".join(failed))
         if strict:
             raise ConstraintError(f"report breaks its rules: {', '.join(failed)}")
@@ -88,10 +91,15 @@ def publish_state(store: TableStore, report: DataFrame, log: DataFrame, tag: str
 
 
 def refresh_published(store: TableStore, warehouse: Warehouse, top_scope: str = "period",
-                      ties: str = "first", tag: str | None = None) -> incremental.Refresh:
+                      ties: str = "first", tag: str | None = None, strict: bool = False,
+                      enforce_rules: bool = True) -> incremental.Refresh:
     """Refresh the report published in ``store`` from ``warehouse`` and publish report and log together.
 
-    Nothing is published when the delta is empty, so a rerun with no new load changes nothing.
+    Nothing is published when the delta is empty, so a rerun with no new load changes nothing. A
+    refreshed report that breaks the report's rules is not published either (the previous report
+    and log stay current); with ``strict`` a ``ConstraintError`` is raised, otherwise the
+    unpublished result is returned with ``published=False``. With ``enforce_rules=False`` failed
+    rules are only logged and the refresh is published, so a chain of refreshes stays continuous.
     """
     run = store.begin()
     prior = store.read(REPORT_TABLE)
@@ -101,9 +109,11 @@ def refresh_published(store: TableStore, warehouse: Warehouse, top_scope: str =
         return result
     report = run.write(REPORT_TABLE, result.report)
     new_log = run.write(LOG_TABLE, result.log)
-    violations = report_rules(report, ties)
-    failed = failed_rules(violations)
+    failed = failed_rules(report_rules(report, ties)) if enforce_rules else []
     if failed:
-        raise ConstraintError(f"refreshed report breaks its rules: {', '.join(failed)}")
+        logging.getLogger(__name__).warning("refreshed report not published; failed rules: %s", ", ".join(failed))
+        if strict:
+            raise ConstraintError(f"refreshed report breaks its rules: {', '.join(failed)}")
+        return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True, False)
     run.commit(tag)
-    return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True)
+    return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True, True)
