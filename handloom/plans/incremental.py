@@ -66,9 +66,32 @@ def delta_facts(enriched: DataFrame, watermark: datetime) -> DataFrame:
     return enriched.filter(changed_after(watermark))
 
 
-def extract_delta(enriched: DataFrame, watermark: datetime, as_of: str) -> DataFrame:
+def changed_facts(warehouse: Warehouse, watermark: datetime) -> DataFrame:
+    """Enriched facts changed after ``watermark``, without star-joining the whole fact table.
+
+    The four-table OR cannot be pushed below the joins, so it is split: facts restamped after the
+    watermark are read with the stamp filter pushed into the Parquet scan; facts of a restamped
+    product, craftsman or customer are found by semi-joining the fact ids to the (filtered, usually
+    small) sets of changed dimension ids. Only the union, the delta, is joined to the dimensions.
+    """
+    w = F.lit(watermark).cast("timestamp_ntz")
+    fact = warehouse.f_order
+    parts = [fact.filter(F.col("load_dttm") > w)]
+    for dim, key in ((warehouse.d_product, "product_id"), (warehouse.d_craftsman, "craftsman_id"),
+                     (warehouse.d_customer, "customer_id")):
+        changed_ids = dim.filter(F.col("load_dttm") > w).select(key)
+        parts.append(fact.join(changed_ids, key, "left_semi"))
+    delta = parts[0]
+    for p in parts[1:]:
+        delta = delta.unionByName(p)
+    delta = delta.distinct()
+    scoped = Warehouse(warehouse.d_craftsman, warehouse.d_product, warehouse.d_customer, delta)
+    return enrich_facts(scoped).filter(changed_after(watermark))
+
+
+def extract_delta(warehouse: Warehouse, watermark: datetime, as_of: str) -> DataFrame:
     """Enriched delta orders with the customer's age at ``as_of``, days to completion and period."""
-    delta = delta_facts(enriched, watermark)
+    delta = changed_facts(warehouse, watermark)
     return delta.select(
         "order_id", "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         "product_id", "product_price", "product_type", "craftsman_id",
@@ -155,8 +178,7 @@ def refresh(warehouse: Warehouse, prior: DataFrame, log: DataFrame, top_scope: s
     ``scratch(name, df)`` materializes intermediate tables that are read more than once.
     """
     watermark = watermark_value(log)
-    enriched = enrich_facts(warehouse)
-    delta = scratch("delta", delta_facts(enriched, watermark).select("customer_id", *STAMP_COLS))
+    delta = scratch("delta", changed_facts(warehouse, watermark).select("customer_id", *STAMP_COLS))
     affected = scratch("affected", affected_customers(delta))
     candidates = scratch("candidates", recompute(warehouse, affected, top_scope, ties))
     inserted = rows_to_insert(candidates, prior, ties)
