@@ -32,15 +32,17 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
 
 def ordered_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position",
                       start: int = 1, partitions: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      single_task_rows: int = SINGLE_TASK_ROWS, rows_at_most: int | None = None) -> DataFrame:
     """Add ``position_col``: ``start``, ``start + 1``, ... following ``order``.
 
     ``order`` items are column names or sort expressions such as ``F.col("x").desc_nulls_last()``.
-    Inputs of at most ``single_task_rows`` rows (checked with a count) are numbered by one window
-    in one task; larger inputs are range-partitioned so that no task holds more than a slice.
+    Inputs of at most ``single_task_rows`` rows (checked with a count, or proven by a caller's
+    ``rows_at_most`` bound) are numbered by one window in one task; larger inputs are
+    range-partitioned so that no task holds more than a slice.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if single_task_rows and df.count() <= single_task_rows:
+    small = rows_at_most is not None and rows_at_most <= single_task_rows
+    if single_task_rows and (small or df.count() <= single_task_rows):
         everything = Window.orderBy(*order_cols)
         return df.withColumn(position_col, (F.row_number().over(everything) + (start - 1)).cast("bigint"))
     ranged = (df.repartitionByRange(_slices(df, partitions), *order_cols)
@@ -63,11 +65,21 @@ def max_id(df: DataFrame, id_col: str) -> int:
 
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], id_col: str, after: int = 0,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, rows_at_most: int | None = None) -> DataFrame:
     """Give ``rows`` ids ``after + 1``, ``after + 2``, ... in ``order``; ``id_col`` is replaced."""
     if id_col in rows.columns:
         rows = rows.drop(id_col)
-    return ordered_positions(rows, order, id_col, start=after + 1, partitions=partitions)
+    return ordered_positions(rows, order, id_col, start=after + 1, partitions=partitions, rows_at_most=rows_at_most)
+
+
+def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """The largest id of several tables (0 for an empty one) in one job: name -> (table, id column)."""
+    parts = [df.agg(F.max(col).cast("bigint").alias("m")).select(F.lit(name).alias("t"), "m")
+             for name, (df, col) in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: int(r.m) if r.m is not None else 0 for r in union.collect()}
 
 
 def equal_groups(df: DataFrame, order: Sequence[Column | str], groups: int, group_col: str,

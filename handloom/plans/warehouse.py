@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from handloom import schemas
 from handloom.functions.expressions import newest_first, nulls_last
 from handloom.operators.dedupe import pick_one
+from handloom.operators.keys import max_ids
 from handloom.operators.merge import upsert
 from handloom.sources.tables import Feeds, Warehouse, conform
 
@@ -92,17 +93,20 @@ def dimension_winners(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def merge_dimension(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, load_ts: datetime,
-                    skip_unchanged: bool = False) -> DataFrame:
+                    skip_unchanged: bool = False, max_existing_id: int | None = None,
+                    staged_rows: int | None = None) -> DataFrame:
     """Upsert one dimension from staged rows (type 1).
 
     Every dimension row sharing a staged natural key takes the winning attributes and the load
     stamp, even when nothing changed (pass ``skip_unchanged=True`` to restamp only real changes).
     New keys get ids after the current maximum, in ascending key order (text by code point).
+    ``staged_rows`` (the staged row count, if known) bounds the number of new keys.
     """
     winners = dimension_winners(staged, spec)
     schema = schemas.TABLES[spec.table]
     merged = upsert(conform(dimension, schema), winners, spec.keys, spec.attrs, spec.id_col, "load_dttm",
-                    load_ts, skip_unchanged=skip_unchanged)
+                    load_ts, skip_unchanged=skip_unchanged, max_existing_id=max_existing_id,
+                    source_rows_at_most=staged_rows)
     return conform(merged, schema)
 
 
@@ -137,12 +141,14 @@ def fact_winners(resolved: DataFrame) -> DataFrame:
     return pick_one(resolved, list(FACT_KEYS), fact_order(), list(FACT_UPDATES))
 
 
-def merge_fact(f_order: DataFrame, resolved: DataFrame, load_ts: datetime, skip_unchanged: bool = False) -> DataFrame:
+def merge_fact(f_order: DataFrame, resolved: DataFrame, load_ts: datetime, skip_unchanged: bool = False,
+               max_existing_id: int | None = None) -> DataFrame:
     """Upsert orders on the fact key; matched facts take the winner's completion date and status
     (a NULL overwrites) and the load stamp. New keys get order ids in ascending key order."""
     merged = upsert(conform(f_order, schemas.F_ORDER), fact_winners(resolved), FACT_KEYS, FACT_UPDATES,
                     "order_id", "load_dttm", load_ts,
-                    id_order=[F.col(k).asc_nulls_last() for k in FACT_KEYS], skip_unchanged=skip_unchanged)
+                    id_order=[F.col(k).asc_nulls_last() for k in FACT_KEYS], skip_unchanged=skip_unchanged,
+                    max_existing_id=max_existing_id)
     return conform(merged, schemas.F_ORDER)
 
 
@@ -181,11 +187,14 @@ def load_warehouse(warehouse: Warehouse, feeds: Feeds, load_ts: datetime, skip_u
     them together.
     """
     staged = scratch("staged", stage_sources(feeds.orders, feeds.customers))
+    staged_rows = staged.count()
+    ids = max_ids({spec.table: (getattr(warehouse, spec.table), spec.id_col) for spec in DIMENSIONS}
+                  | {"f_order": (warehouse.f_order, "order_id")})
     dims = {spec.table: materialize(spec.table, merge_dimension(getattr(warehouse, spec.table), staged, spec,
-                                                                load_ts, skip_unchanged))
+                                                                load_ts, skip_unchanged, ids[spec.table], staged_rows))
             for spec in DIMENSIONS}
     resolved = resolve_keys(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    fact = materialize("f_order", merge_fact(warehouse.f_order, resolved, load_ts, skip_unchanged))
+    fact = materialize("f_order", merge_fact(warehouse.f_order, resolved, load_ts, skip_unchanged, ids["f_order"]))
     if report_skipped:
         materialize("skipped_natural_keys", skipped_rows(staged))
     return Warehouse(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)
