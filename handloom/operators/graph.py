@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from handloom.session import shared_folder
+
 
 def connected_components(memberships: DataFrame, node: str, group: str, nodes: DataFrame | None = None,
                          max_rounds: int = 100) -> DataFrame:
@@ -23,6 +25,7 @@ def connected_components(memberships: DataFrame, node: str, group: str, nodes: D
     ``memberships`` holds (node, group) rows: a node belongs to a group key value. ``nodes``
     optionally lists every node (nodes in no group are their own component). Returns (node, label).
     """
+    shared_folder(memberships.sparkSession)
     links = memberships.select(node, group).filter(F.col(group).isNotNull()).distinct().checkpoint(eager=True)
     all_nodes = (nodes.select(node) if nodes is not None else links.select(node)).distinct()
     labels = all_nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from handloom.session import shared_folder
+
 _PID = "_slice"
 # Up to this many rows, positions are numbered in one task after a count proves the size; above
 # it, the range-partitioned path runs, whose tasks each hold one slice.
@@ -45,6 +47,7 @@ def ordered_positions(df: DataFrame, order: Sequence[Column | str], position_col
     if single_task_rows and (small or df.count() <= single_task_rows):
         everything = Window.orderBy(*order_cols)
         return df.withColumn(position_col, (F.row_number().over(everything) + (start - 1)).cast("bigint"))
+    shared_folder(df.sparkSession)
     ranged = (df.repartitionByRange(_slices(df, partitions), *order_cols)
               .withColumn(_PID, F.spark_partition_id())
               .checkpoint(eager=True))

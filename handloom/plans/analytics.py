@@ -18,6 +18,7 @@ from handloom.functions.expressions import age_years, days_between
 from handloom.operators.dedupe import pick_one
 from handloom.operators.keys import equal_groups
 from handloom.operators.ranking import top_n
+from handloom.session import shared_folder
 from handloom.plans.report import CRAFTSMAN_COLS, finish_measures, median_tenths, order_measures, with_period
 
 MONEY = "decimal(25,2)"
@@ -191,6 +192,7 @@ def customer_rfm_segments(enriched: DataFrame, as_of: str, groups: int = 5) -> D
     per = (enriched.join(with_date, "customer_id", "left_semi").groupBy("customer_id").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("order_created_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"), _money().alias("monetary")))
+    shared_folder(per.sparkSession)
     per = per.checkpoint(eager=True)
     total = per.count()
     r = equal_groups(per.select("customer_id", "recency_days"),
