@@ -234,3 +234,49 @@ def _text(attr: str) -> str:
 # Existing dimension values the next load would change, one row per row and attribute.
 DIMENSION_CHANGES_SQL = f"WITH s AS ({STAGE_SOURCES_SQL}) " + " UNION ALL ".join(
     _changes_sql(spec, attr, _text(attr)) for spec in (CRAFTSMAN, PRODUCT, CUSTOMER) for attr in spec.attrs)
+
+
+def feed_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row about the order feed a load would read: rows, distinct rows, rows staged (customer
+    known), distinct rows dropped for an unknown customer, and staged rows that reach no craftsman,
+    product or customer because a natural-key column is NULL."""
+    feeds = read_feeds(spark, data_dir)
+    distinct = AU.dedupe_feed(feeds.orders)
+    staged = stage_sources(feeds.orders, feeds.customers)
+    known = feeds.customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+
+    def nulls(cols):
+        cond = F.lit(False)
+        for c in cols:
+            cond = cond | F.col(c).isNull()
+        return F.count_if(cond)
+
+    parts = [
+        feeds.orders.agg(F.count(F.lit(1)).alias("v")).select(F.lit("feed_rows").alias("measure"), "v"),
+        distinct.agg(F.count(F.lit(1)).alias("v")).select(F.lit("distinct_rows").alias("measure"), "v"),
+        distinct.join(known, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
+        .select(F.lit("unknown_customer_rows").alias("measure"), "v"),
+        staged.agg(F.count(F.lit(1)).alias("staged_rows"), nulls(CRAFTSMAN.keys).alias("null_craftsman_key_rows"),
+                   nulls(PRODUCT.keys).alias("null_product_key_rows"), nulls(CUSTOMER.keys).alias("null_customer_key_rows"))
+        .unpivot([], ["staged_rows", "null_craftsman_key_rows", "null_product_key_rows", "null_customer_key_rows"],
+                 "measure", "v"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("measure", F.col("v").cast("bigint").alias("value"))
+
+
+# Counts about the order feed, one row per measure.
+FEED_HEALTH_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT {_COLS} FROM craft_products_orders), s AS ({STAGE_SOURCES_SQL})
+SELECT 'feed_rows' measure, CAST(COUNT(*) AS BIGINT) value FROM craft_products_orders
+UNION ALL SELECT 'distinct_rows', COUNT(*) FROM d
+UNION ALL SELECT 'unknown_customer_rows', COUNT(*) FROM d
+  WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = d.customer_id)
+UNION ALL SELECT 'staged_rows', COUNT(*) FROM s
+UNION ALL SELECT 'null_craftsman_key_rows', COUNT(*) FROM s WHERE craftsman_name IS NULL OR craftsman_email IS NULL
+UNION ALL SELECT 'null_product_key_rows', COUNT(*) FROM s
+  WHERE product_name IS NULL OR product_description IS NULL OR product_price IS NULL
+UNION ALL SELECT 'null_customer_key_rows', COUNT(*) FROM s WHERE customer_name IS NULL OR customer_email IS NULL
+"""
