@@ -61,3 +61,41 @@ def test_stopped_replay_resumes_with_same_tables(spark, tmp_path):
     assert stopped.tag() == "day=2024-10-01;stage=load"
     resumed = TableStore(spark, stopped.root)
     assert _rows(rp.replay(resumed, feeds).f_order) == expected
+
+
+def test_report_replay_resumes_a_day_stopped_between_load_and_refresh(spark, tmp_path):
+    from handloom.plans import mart
+
+    feeds = _feeds(spark)
+
+    def start(root):
+        store = TableStore(spark, str(tmp_path / root))
+        store.commit(_empty(spark).tables(), tag="start")
+        mart.full_build(store, _empty(spark), enforce_rules=False)
+        return store
+
+    def refresh(store_, warehouse, day):
+        result = mart.refresh_published(store_, warehouse, tag=rp.day_tag(day, "report"), enforce_rules=False)
+        if not result.changed:
+            store_.commit({}, tag=rp.day_tag(day, "report"))
+
+    whole = start("whole")
+    rp.replay(whole, feeds, after_load=refresh, stages=("load", "report"))
+    expected = _rows(whole.read(mart.REPORT_TABLE))
+
+    stopped = start("stopped")
+
+    def stop_on_second_day(store_, warehouse, day):
+        if day == date(2024, 10, 2):
+            raise RuntimeError("stopped")  # a made-up failure for the test
+        refresh(store_, warehouse, day)
+
+    try:
+        rp.replay(stopped, feeds, after_load=stop_on_second_day, stages=("load", "report"))
+    except RuntimeError:
+        pass
+    assert stopped.tag() == "day=2024-10-02;stage=load"
+    resumed = TableStore(spark, stopped.root)
+    rp.replay(resumed, feeds, after_load=refresh, stages=("load", "report"))
+    assert _rows(resumed.read(mart.REPORT_TABLE)) == expected
+    assert resumed.tag() == "day=2024-10-03;stage=report"
