@@ -101,12 +101,14 @@ def extract_delta(warehouse: Warehouse, watermark: datetime, as_of: str) -> Data
         F.date_format("order_created_date", "yyyy-MM").alias("report_period"))
 
 
-def report_as_of(warehouse: Warehouse, watermark: datetime, top_scope: str = "period", ties: str = "first") -> DataFrame:
+def report_as_of(warehouse: Warehouse, watermark: datetime, top_scope: str = "period", ties: str = "first",
+                 scratch=lambda name, df: df) -> DataFrame:
     """The report as the last refresh left it: built from the facts whose four stamps are all at
     or before ``watermark``, ids 1, 2, ... in (month, customer) order. Restores a lost report
-    table consistently with its load log."""
+    table consistently with its load log. ``scratch`` materializes the rows before numbering."""
     old = enrich_facts(warehouse).filter(unchanged_since(watermark))
-    return report_columns(number_report(customer_report(old, top_scope, ties), ties))
+    rows = scratch("report_as_of", customer_report(old, top_scope, ties))
+    return report_columns(number_report(rows, ties))
 
 
 def affected_customers(delta: DataFrame) -> DataFrame:

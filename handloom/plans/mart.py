@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from handloom import schemas
 from handloom.operators.quality import ConstraintError, failed_rules, rule_violations
 from handloom.plans import incremental
-from handloom.plans.report import NEWEST_STAMP, build_report, report_columns
+from handloom.plans.report import NEWEST_STAMP, customer_report, enrich_facts, number_report, report_columns
 from handloom.sources.store import TableStore
 from handloom.sources.tables import Warehouse
 
@@ -64,7 +64,9 @@ def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period
     """
     spark = store.spark
     run = store.begin()
-    rows = run.scratch("report_rows", build_report(warehouse, top_scope, ties))
+    # Aggregate once into the run folder, then number the written rows (their count is cheap).
+    unnumbered = run.scratch("report_unnumbered", customer_report(enrich_facts(warehouse), top_scope, ties))
+    rows = run.scratch("report_rows", number_report(unnumbered, ties, rows_at_most=unnumbered.count()))
     report = run.write(REPORT_TABLE, report_columns(rows))
     stamp = rows.agg(F.max(NEWEST_STAMP)).first()[0]
     new_log = log_row(spark, None, stamp)

@@ -135,9 +135,9 @@ def report_id_order(ties: str = "first") -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def number_report(rows: DataFrame, ties: str = "first", after: int = 0) -> DataFrame:
+def number_report(rows: DataFrame, ties: str = "first", after: int = 0, rows_at_most: int | None = None) -> DataFrame:
     """Give report rows ids ``after + 1, ...`` in (period, customer[, category, craftsman]) order."""
-    return assign_ids(rows, report_id_order(ties), "id", after=after)
+    return assign_ids(rows, report_id_order(ties), "id", after=after, rows_at_most=rows_at_most)
 
 
 def build_report(warehouse: Warehouse, top_scope: str = "period", ties: str = "first") -> DataFrame:

@@ -142,13 +142,13 @@ def fact_winners(resolved: DataFrame) -> DataFrame:
 
 
 def merge_fact(f_order: DataFrame, resolved: DataFrame, load_ts: datetime, skip_unchanged: bool = False,
-               max_existing_id: int | None = None) -> DataFrame:
+               max_existing_id: int | None = None, winners_at_most: int | None = None) -> DataFrame:
     """Upsert orders on the fact key; matched facts take the winner's completion date and status
     (a NULL overwrites) and the load stamp. New keys get order ids in ascending key order."""
     merged = upsert(conform(f_order, schemas.F_ORDER), fact_winners(resolved), FACT_KEYS, FACT_UPDATES,
                     "order_id", "load_dttm", load_ts,
                     id_order=[F.col(k).asc_nulls_last() for k in FACT_KEYS], skip_unchanged=skip_unchanged,
-                    max_existing_id=max_existing_id)
+                    max_existing_id=max_existing_id, source_rows_at_most=winners_at_most)
     return conform(merged, schemas.F_ORDER)
 
 
@@ -194,7 +194,12 @@ def load_warehouse(warehouse: Warehouse, feeds: Feeds, load_ts: datetime, skip_u
                                                                 load_ts, skip_unchanged, ids[spec.table], staged_rows))
             for spec in DIMENSIONS}
     resolved = resolve_keys(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    fact = materialize("f_order", merge_fact(warehouse.f_order, resolved, load_ts, skip_unchanged, ids["f_order"]))
+    # One source row per fact key, materialized: its count bounds the new facts, so the full outer
+    # join with the fact table runs once, in the write.
+    winners = scratch("fact_winners", fact_winners(resolved).withColumn("source_order_id", F.lit(None).cast("bigint"))
+                      .withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    fact = materialize("f_order", merge_fact(warehouse.f_order, winners, load_ts, skip_unchanged, ids["f_order"],
+                                             winners_at_most=winners.count() if scratch is not _lazy else None))
     if report_skipped:
         materialize("skipped_natural_keys", skipped_rows(staged))
     return Warehouse(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)
