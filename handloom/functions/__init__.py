@@ -8,4 +8,5 @@ from handloom.functions.expressions import (
     newest_first,
     nulls_last,
     report_period,
+    stamp_literal,
 )

@@ -21,6 +21,12 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stamp_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, built from its text so that the session
+    time zone cannot shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def report_period(date_col: ColumnOrName) -> Column:
     """Year and month of a date as ``yyyy-MM`` (``MM`` is the month; ``mm`` would be minutes)."""
     return F.date_format(_col(date_col), "yyyy-MM")

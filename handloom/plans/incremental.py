@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handloom import schemas
-from handloom.functions.expressions import age_years
+from handloom.functions.expressions import age_years, stamp_literal
 from handloom.operators.keys import assign_ids, max_id
 from handloom.plans.report import (
     NEWEST_STAMP, STAMP_COLS, customer_report, enrich_facts, newest_stamp, number_report,
@@ -36,7 +36,7 @@ REPORT_KEY = ["customer_id", "report_period"]
 
 def read_watermark(log: DataFrame) -> DataFrame:
     """One row: the newest stamp in the load log, or 1900-01-01 when there is none."""
-    return log.agg(F.coalesce(F.max("load_dttm"), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")).alias("watermark"))
+    return log.agg(F.coalesce(F.max("load_dttm"), stamp_literal(WATERMARK_FLOOR)).alias("watermark"))
 
 
 def watermark_value(log: DataFrame) -> datetime:
@@ -46,7 +46,7 @@ def watermark_value(log: DataFrame) -> datetime:
 
 def changed_after(watermark: datetime) -> Column:
     """True for an enriched fact with any of its four stamps strictly later than ``watermark``."""
-    w = F.lit(watermark).cast("timestamp_ntz")
+    w = stamp_literal(watermark)
     cond = F.lit(False)
     for c in STAMP_COLS:
         cond = cond | (F.col(c) > w)
@@ -55,7 +55,7 @@ def changed_after(watermark: datetime) -> Column:
 
 def unchanged_since(watermark: datetime) -> Column:
     """True for an enriched fact whose four stamps are all at or before ``watermark``."""
-    w = F.lit(watermark).cast("timestamp_ntz")
+    w = stamp_literal(watermark)
     cond = F.lit(True)
     for c in STAMP_COLS:
         cond = cond & (F.col(c) <= w)
@@ -74,7 +74,7 @@ def changed_facts(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     product, craftsman or customer are found by semi-joining the fact ids to the (filtered, usually
     small) sets of changed dimension ids. Only the union, the delta, is joined to the dimensions.
     """
-    w = F.lit(watermark).cast("timestamp_ntz")
+    w = stamp_literal(watermark)
     fact = warehouse.f_order
     parts = [fact.filter(F.col("load_dttm") > w)]
     for dim, key in ((warehouse.d_product, "product_id"), (warehouse.d_craftsman, "craftsman_id"),
