@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -8,12 +7,8 @@ from handloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    # Tests set their own shared folder only when the environment names none.
-    from pyspark.sql import SparkSession
-    if not os.environ.get("SPARK_CONF_DIR") and not SparkSession.getActiveSession():
-        pass
-    session = build_session("handloom-tests", master="local[4]", shuffle_partitions=8, extra=extra)
+    session = build_session("handloom-tests", master="local[4]", shuffle_partitions=8)
+    # Tests set their own shared folder only when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="handloom-tests-"))
     yield session
