@@ -35,7 +35,14 @@ class TableStore:
         self._head: tuple[int, dict[str, str], str | None] | None = None
 
     # -- reading ---------------------------------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
     def _commits(self) -> DataFrame | None:
+        if not self._exists(f"{self.root}/_commits"):
+            return None
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA + ", seq INT").parquet(f"{self.root}/_commits")
         except AnalysisException:
