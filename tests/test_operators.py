@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from handloom.functions.expressions import age_years, fee_whole, mean_half_up
 from handloom.operators.dedupe import pick_one
-from handloom.operators.graph import connected_components
+from handloom.operators.graph import components, connected_components
 from handloom.operators.history import scd2_versions
 from handloom.operators.keys import equal_groups, ordered_positions
 from handloom.operators.merge import upsert
@@ -159,3 +159,8 @@ def test_stratified_sample_bounds_and_reproducibility(spark):
         assert k >= 1
         assert 0.01 * n - 4 * (0.01 * n) ** 0.5 - 1 <= k <= 0.01 * n + 4 * (0.01 * n) ** 0.5 + 1
     assert first.count() == first.distinct().count()
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(i + 1, i) for i in range(300)] + [(900, 900), (901, None)], "a long, b long")
+    assert {(r.node, r.component) for r in components(links, "a", "b").collect()} == {(i, 0) for i in range(301)}
