@@ -5,17 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from handloom.llm.language_id import language_of, learn_languages
+from handloom.llm.mixing import mix_plan
+from handloom.llm.packing import pack_documents
 from handloom.llm.simhash_dedup import near_duplicates
-from handloom.llm.substring_dedup import remove_repeated_passages
+from handloom.llm.substring_dedup import repeated_passages, without_passages
 from handloom.llm.tables import read
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter is held out from learning to measure accuracy."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = learn_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes."""
+    documents, pieces = mix_plan(read(spark, data_dir, "documents"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens beside their lexical neighbours."""
+    return pack_documents(read(spark, data_dir, "documents"), length=1024)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group, on three-word shingles."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_distance=3)
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of fifty words that an earlier one holds."""
-    found = remove_repeated_passages(read(spark, data_dir, "documents"), window=50)
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    cut = docs.join(repeated_passages(docs, window=50), "doc_id", "left").select(
+        "doc_id", without_passages(F.col("text"), F.col("starts"), window=50).alias("cut"))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept_text", 256).alias("kept_sha256"))

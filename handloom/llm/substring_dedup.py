@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -95,34 +95,13 @@ def _repeated(runs: DataFrame, name: str) -> DataFrame:
                    .filter("first < last").select("run", "first"), name)
 
 
-def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_words, n_removed, kept = [], [], []
-        for text, starts in zip(utf8(batch.column(1)), batch.column(2)):
-            words = (text or b"").split()
-            left = words
-            if starts.is_valid:
-                edge = np.zeros(len(words) + 1, np.int64)
-                at = starts.values.to_numpy()
-                edge[at] += 1
-                edge[at + window] -= 1
-                left = [w for w, covered in zip(words, np.cumsum(edge[:-1]).tolist()) if not covered]
-            n_words.append(len(words))
-            n_removed.append(len(words) - len(left))
-            kept.append(b" ".join(left))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-             pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "n_removed", "kept_text"])
-
-
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 50) -> DataFrame:
-    """Remove every word covered by a window that also starts in a document with a smaller id.
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+    """Where each document holds a window that also starts in a document with a smaller id.
 
-    Windows are judged on the input: a document loses a passage even if the earlier one that holds
-    it loses it too. Returns one row per input row: the id, ``n_words``, ``n_removed`` and
-    ``kept_text`` (kept words joined by one space). NULL, empty and short texts lose nothing; rows
-    that repeat an id are one document to each other. Other columns are ignored.
+    Windows are judged on the input: a document counts as the earlier one even if it loses the
+    passage itself. Returns the id and ``starts``, the first words of such windows, for documents
+    that have any; NULL, empty and short texts have none. Rows that repeat an id are one document to
+    each other.
     """
     short = max(1, (window + 3) // 4)
     run = min(2 * short, window)
@@ -138,8 +117,30 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
              .groupBy("id").agg(F.collect_set("at").alias("found")))
     windows = written(texts.join(found, "id").select("id", "text", "found").mapInArrow(
         lambda b: merged(_windows(b, window, run)), f"id {id_type}, at bigint, run bigint"), "windows")
-    starts = (windows.join(_repeated(windows, "repeated_windows"), "run").filter("id > first")
-              .groupBy("id").agg(F.collect_set("at").alias("starts")))
-    return texts.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(
-        lambda b: _remove(b, window), f"id {id_type}, n_words bigint, n_removed bigint, kept_text string",
-    ).withColumnRenamed("id", id_col)
+    return (windows.join(_repeated(windows, "repeated_windows"), "run").filter("id > first")
+            .groupBy(F.col("id").alias(id_col)).agg(F.collect_set("at").alias("starts")))
+
+
+def without_passages(text: Column, starts: Column, window: int = 50) -> Column:
+    """Take the windows at ``starts`` out of a text.
+
+    A struct of ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by one space.
+    """
+    @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string")
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        n_words, n_removed, kept = [], [], []
+        for text, found in zip(utf8(texts), starts):
+            words = left = (text or b"").split()
+            if found.is_valid:
+                edge = np.zeros(len(words) + 1, np.int64)
+                at = found.values.to_numpy()
+                edge[at] += 1
+                edge[at + window] -= 1
+                left = [w for w, covered in zip(words, np.cumsum(edge[:-1]).tolist()) if not covered]
+            n_words.append(len(words))
+            n_removed.append(len(words) - len(left))
+            kept.append(b" ".join(left))
+        return pa.StructArray.from_arrays(
+            [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+             pa.array(kept, pa.binary()).cast(pa.string())], names=["n_words", "n_removed", "kept_text"])
+    return cut(text, starts)
