@@ -11,6 +11,8 @@ from handloom.llm.packing import pack_documents
 from handloom.llm.simhash_dedup import near_duplicates
 from handloom.llm.substring_dedup import repeated_passages, without_passages
 from handloom.llm.tables import read
+from handloom.llm.vector_dedup import near_duplicate_vectors
+from handloom.llm.vector_search import nearest_vectors
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = docs.join(repeated_passages(docs, window=50), "doc_id", "left").select(
         "doc_id", without_passages(F.col("text"), F.col("starts"), window=50).alias("cut"))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    return nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"), least=0.9)
