@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from handloom.llm.html_text import learn_main_blocks, main_text
 from handloom.llm.language_id import language_of, learn_languages
+from handloom.llm.language_model import score_texts
 from handloom.llm.mixing import mix_plan
 from handloom.llm.packing import pack_documents
 from handloom.llm.simhash_dedup import near_duplicates
 from handloom.llm.substring_dedup import repeated_passages, without_passages
 from handloom.llm.tables import read
+from handloom.llm.url_filter import judge_urls, title_words
 from handloom.llm.vector_dedup import near_duplicate_vectors
 from handloom.llm.vector_search import nearest_vectors
 
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
+             ("net/fr/", "block")]
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a quarter is held out from learning to measure accuracy."""
@@ -58,3 +64,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"), least=0.9)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the url of every page, by rules or else by the words in it."""
+    pages = read(spark, data_dir, "pages")
+    return judge_urls(pages, title_words(pages), URL_RULES)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model; a fifth is held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                               "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text(F.col("html"), learn_main_blocks(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
