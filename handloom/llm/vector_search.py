@@ -92,7 +92,7 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 
 def nearest_vectors(rows: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 20, trees: int = 4, leaf_rows: int = 400, search: float = 0.3, least_rows: int = 1000,
+                    k: int = 20, trees: int = 4, leaf_rows: int = 4000, search: float = 0.3, least_rows: int = 1000,
                     seed: int = 11) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row that ``is_query`` selects.
 
