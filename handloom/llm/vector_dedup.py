@@ -46,7 +46,7 @@ class LatticeTables:
     def __init__(self, dimension: int, tables: int, groups: int, scale: float, seed: int):
         random = np.random.default_rng(seed)
         self.tables, self.groups = tables, groups
-        self.project = random.normal(size=(dimension, tables * groups * 8)) * scale
+        self.project = random.normal(size=(dimension, tables * groups * 8)) * scale / np.sqrt(8)
         self.mix = random.integers(1, 1 << 62, size=(tables, groups, 8), dtype=np.int64) | 1
 
     def cells(self, unit: np.ndarray) -> np.ndarray:
