@@ -121,12 +121,12 @@ def _count_links(block: pa.Table, least: float) -> pa.Table:
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
-                           tables: int = 12, groups: int = 2, scale: float = 1.15, seed: int = 7) -> DataFrame:
+                           tables: int = 15, groups: int = 2, scale: float = 1.3, seed: int = 7) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and group what is linked.
 
     Returns one row per input row: the id, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is its own). With the
-    default tables, a pair with a cosine of 0.9 shares a cell with a chance of 99.7 percent, a closer
+    default tables, a pair with a cosine of 0.9 shares a cell with a chance of 99.5 percent, a closer
     one more surely. Vectors that can't be compared link with nothing: NULL, zero, of an unusual
     length, or with NULL or non-finite components. Other columns are ignored.
     """
