@@ -24,7 +24,7 @@ from handloom.llm.tables import written
 from handloom.llm.words import WORD, utf8
 
 SLOTS_PER_ROW = 4096
-DOCUMENTS_PER_GROUP = 4096
+DOCUMENTS_PER_GROUP = 1024
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float,
@@ -137,7 +137,8 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              .select("id", "source", (F.col("offset") + F.col("b")).alias("block"),
                      F.greatest(F.col("b") * block - F.col("start"), F.lit(0)).alias("first"),
                      F.least((F.col("b") + 1) * block - F.col("start"), "size").alias("last")))
-    pieces = (parts.join(taken, parts["source"].eqNullSafe(taken["source"]) & (parts["block"] == taken["block"]))
+    # The plan looks small to the optimizer because its rows are ranges, so a broadcast is ruled out here.
+    pieces = (parts.join(taken.hint("merge"), parts["source"].eqNullSafe(taken["source"]) & (parts["block"] == taken["block"]))
               .select(F.col("id").alias(id_col), "shard", "round", "first", (F.col("last") - F.col("first")).alias("words")))
     known = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes],
                                   "source string, source_size bigint, target double")
