@@ -1,4 +1,4 @@
-"""Keep one row per key, or one row per distinct row.
+"""Keep one row per key.
 
 ``pick_one`` is an aggregation, not a window: each task keeps only the best row per key seen so
 far and the shuffle carries at most one row per key and task, so a key holding a third of all rows
@@ -26,8 +26,3 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payloa
     picked = df.groupBy(*keys).agg(best, *extra_aggs)
     extra_names = [c for c in picked.columns if c not in (*keys, "_best")]
     return picked.select(*keys, *[F.col(f"_best._p{i}").alias(p) for i, p in enumerate(payload)], *extra_names)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL, text exact) collapse to one."""
-    return df.distinct()

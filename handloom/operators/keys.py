@@ -1,11 +1,10 @@
 """Positions in a total order, surrogate ids and equal-size groups, without a single-task sort.
 
 A global ``row_number()`` over an unpartitioned window sends every row to one task. Here rows are
-range-partitioned on the ordering columns instead, so each task holds one slice of the order; the
-slice sizes are counted (one small row per partition), turned into running offsets, and added to a
-``row_number`` within each slice. The range-partitioned rows are checkpointed first so that the
-sampled slice boundaries cannot change between the count and the numbering, even if an executor
-is lost and a stage re-runs.
+range-partitioned on the ordering columns and sorted within each partition, so each task holds one
+slice of the order and knows every row's place in it. Slice and place are checkpointed with the rows,
+so the sampled slice boundaries cannot change afterwards, even if an executor is lost and a stage
+re-runs. The sizes of the slices (one number per partition) then give each slice its offset.
 
 The ordering must be total (unique on the order columns) for positions to be reproducible; then the
 result does not depend on input order or on the number of partitions.
@@ -14,51 +13,36 @@ result does not depend on input order or on the number of partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handloom.session import shared_folder
 
-_PID = "_slice"
-# Up to this many rows, positions are numbered in one task after a count proves the size; above
-# it, the range-partitioned path runs, whose tasks each hold one slice.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _slices(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+_PLACE = "_place"
+# monotonically_increasing_id() holds the partition above these bits and the row within it below.
+_ROW_BITS = 33
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position",
-                      start: int = 1, partitions: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS, rows_at_most: int | None = None) -> DataFrame:
+                      start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``position_col``: ``start``, ``start + 1``, ... following ``order``.
 
     ``order`` items are column names or sort expressions such as ``F.col("x").desc_nulls_last()``.
-    Inputs of at most ``single_task_rows`` rows (checked with a count, or proven by a caller's
-    ``rows_at_most`` bound) are numbered by one window in one task; larger inputs are
-    range-partitioned so that no task holds more than a slice.
+    Without ``partitions``, the number of slices follows the session and the size of the rows.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    small = rows_at_most is not None and rows_at_most <= single_task_rows
-    if single_task_rows and (small or df.count() <= single_task_rows):
-        everything = Window.orderBy(*order_cols)
-        return df.withColumn(position_col, (F.row_number().over(everything) + (start - 1)).cast("bigint"))
     shared_folder(df.sparkSession)
-    ranged = (df.repartitionByRange(_slices(df, partitions), *order_cols)
-              .withColumn(_PID, F.spark_partition_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per slice: a running total over this table is tiny whatever the data size.
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PID, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(_PID).orderBy(*order_cols)
-    return (ranged.join(F.broadcast(offsets), _PID)
-            .withColumn(position_col, (F.row_number().over(within) + F.col("_offset") + (start - 1)).cast("bigint"))
-            .drop(_PID, "_offset"))
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order_cols)
+    placed = (ranged.sortWithinPartitions(*order_cols)
+              .withColumn(_PLACE, F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright(_PLACE, _ROW_BITS).cast("int")
+    row = F.col(_PLACE).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    sizes = {r.part: r.n for r in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
+    offset = F.get(F.expr(f"array({', '.join(f'{n}L' for n in offsets)})"), part)
+    return placed.withColumn(position_col, offset + row).drop(_PLACE)
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -68,11 +52,11 @@ def max_id(df: DataFrame, id_col: str) -> int:
 
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], id_col: str, after: int = 0,
-               partitions: int | None = None, rows_at_most: int | None = None) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Give ``rows`` ids ``after + 1``, ``after + 2``, ... in ``order``; ``id_col`` is replaced."""
     if id_col in rows.columns:
         rows = rows.drop(id_col)
-    return ordered_positions(rows, order, id_col, start=after + 1, partitions=partitions, rows_at_most=rows_at_most)
+    return ordered_positions(rows, order, id_col, start=after + 1, partitions=partitions)
 
 
 def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:

@@ -62,10 +62,6 @@ def unchanged_since(watermark: datetime) -> Column:
     return cond
 
 
-def delta_facts(enriched: DataFrame, watermark: datetime) -> DataFrame:
-    return enriched.filter(changed_after(watermark))
-
-
 def changed_facts(warehouse: Warehouse, watermark: datetime) -> DataFrame:
     """Enriched facts changed after ``watermark``, without star-joining the whole fact table.
 

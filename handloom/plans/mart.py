@@ -1,8 +1,9 @@
 """The report table's life cycle: full build and publication with its load log.
 
 The report and its load log are published together in one commit of a ``TableStore``. A candidate
-that breaks the report's NOT NULL or key rules is never published: its run stays uncommitted, so
-readers keep the previous report.
+full build that breaks the report's NOT NULL or key rules is not published: its run stays uncommitted,
+so readers keep the previous report. A refresh always publishes, with its rule results beside it: one
+NULL in a feed must not stop all later nights.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handloom import schemas
-from handloom.operators.quality import ConstraintError, failed_rules, rule_violations
+from handloom.operators.quality import failed_rules, rule_violations
 from handloom.plans import incremental
 from handloom.plans.report import NEWEST_STAMP, customer_report, enrich_facts, number_report, report_columns
 from handloom.sources.store import TableStore
@@ -22,6 +23,7 @@ from handloom.sources.tables import Warehouse
 
 REPORT_TABLE = "customer_report_datamart"
 LOG_TABLE = "load_dates_customer_report_datamart"
+RULES_TABLE = "customer_report_rules"
 # Every report column must be filled except the median, which is NULL when no order completed.
 REPORT_NOT_NULL = [c for c in schemas.field_names(schemas.REPORT) if c != "median_time_order_completed"]
 
@@ -54,21 +56,19 @@ def log_row(spark: SparkSession, log: DataFrame | None, stamp) -> DataFrame | No
 
 
 def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period", ties: str = "first",
-               strict: bool = False, enforce_rules: bool = True) -> Published:
+               enforce_rules: bool = True) -> Published:
     """Reset the report and its log, build the report from the whole warehouse and publish both.
 
     The log gets one row: the newest stamp of the four tables among the facts used (none if there
-    are none). If a rule fails the run is not published; with ``strict`` a ``ConstraintError`` is
-    raised, otherwise the unpublished candidate is returned with ``published=False``. With
+    are none). If a rule fails, the unpublished candidate is returned with ``published=False``. With
     ``enforce_rules=False`` failed rules are only logged and the report is published.
     """
     spark = store.spark
     run = store.begin()
-    # Aggregate once into the run folder, then number the written rows (their count is cheap).
+    # Aggregate once into the run folder, then number the written rows.
     unnumbered = run.scratch("report_unnumbered", customer_report(enrich_facts(warehouse), top_scope, ties))
-    rows = run.scratch("report_rows", number_report(unnumbered, ties, rows_at_most=unnumbered.count()))
-    report = run.write(REPORT_TABLE, report_columns(rows))
-    stamp = rows.agg(F.max(NEWEST_STAMP)).first()[0]
+    report = run.write(REPORT_TABLE, report_columns(number_report(unnumbered, ties)))
+    stamp = unnumbered.agg(F.max(NEWEST_STAMP)).first()[0]
     new_log = log_row(spark, None, stamp)
     log = run.write(LOG_TABLE, new_log if new_log is not None else spark.createDataFrame([], schemas.LOAD_LOG))
     violations = report_rules(report, ties)
@@ -77,8 +77,6 @@ def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period
         logging.getLogger(__name__).warning("report published although rules failed: %s", ", ".join(failed))
     elif failed:
         logging.getLogger(__name__).warning("report not published; failed rules: %s", ", ".join(failed))
-        if strict:
-            raise ConstraintError(f"report breaks its rules: {', '.join(failed)}")
         return Published(report, log, violations, False, run.run_id)
     run.commit()
     return Published(report, log, violations, True, run.run_id)
@@ -93,15 +91,11 @@ def publish_state(store: TableStore, report: DataFrame, log: DataFrame, tag: str
 
 
 def refresh_published(store: TableStore, warehouse: Warehouse, top_scope: str = "period",
-                      ties: str = "first", tag: str | None = None, strict: bool = False,
-                      enforce_rules: bool = True) -> incremental.Refresh:
+                      ties: str = "first", tag: str | None = None) -> incremental.Refresh:
     """Refresh the report published in ``store`` from ``warehouse`` and publish report and log together.
 
-    Nothing is published when the delta is empty, so a rerun with no new load changes nothing. A
-    refreshed report that breaks the report's rules is not published either (the previous report
-    and log stay current); with ``strict`` a ``ConstraintError`` is raised, otherwise the
-    unpublished result is returned with ``published=False``. With ``enforce_rules=False`` failed
-    rules are only logged and the refresh is published, so a chain of refreshes stays continuous.
+    Nothing is published when the delta is empty, so a rerun with no new load changes nothing. The
+    results of the report's rules are published with it as ``customer_report_rules``.
     """
     run = store.begin()
     prior = store.read(REPORT_TABLE)
@@ -111,11 +105,8 @@ def refresh_published(store: TableStore, warehouse: Warehouse, top_scope: str =
         return result
     report = run.write(REPORT_TABLE, result.report)
     new_log = run.write(LOG_TABLE, result.log)
-    failed = failed_rules(report_rules(report, ties)) if enforce_rules else []
+    failed = failed_rules(run.write(RULES_TABLE, report_rules(report, ties)))
     if failed:
-        logging.getLogger(__name__).warning("refreshed report not published; failed rules: %s", ", ".join(failed))
-        if strict:
-            raise ConstraintError(f"refreshed report breaks its rules: {', '.join(failed)}")
-        return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True, False)
+        logging.getLogger(__name__).warning("report published although rules failed: %s", ", ".join(failed))
     run.commit(tag)
     return incremental.Refresh(report, new_log, result.delta, result.inserted, result.updated, True, True)

@@ -14,7 +14,7 @@ reported by ``skipped_rows`` instead of silently vanishing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -54,12 +54,12 @@ FACT_KEYS = ("product_id", "craftsman_id", "customer_id", "order_created_date")
 FACT_UPDATES = ("order_completion_date", "order_status")
 
 
-def latest_customers(customers: DataFrame) -> DataFrame:
-    """The newest record per shop customer: latest ``received_at``, ties to the smallest address,
-    then email (then name and birthday), NULLs last."""
+def latest_customers(customers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The newest record per shop customer (and ``per``): latest ``received_at``, ties to the smallest
+    address, then email (then name and birthday), NULLs last."""
     return pick_one(
         customers.filter(F.col("customer_id").isNotNull()),
-        ["customer_id"],
+        ["customer_id", *per],
         [newest_first("received_at"), *nulls_last("customer_address", "customer_email",
                                                     "customer_name", "customer_birthday")],
         CUSTOMER_ATTRS)
@@ -82,31 +82,28 @@ def _usable(df: DataFrame, cols) -> DataFrame:
     return df.filter(cond)
 
 
-def dimension_winners(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One row per natural key: the attributes of its newest staged row.
+def dimension_winners(staged: DataFrame, spec: DimensionSpec, per: Sequence[str] = ()) -> DataFrame:
+    """One row per natural key (and ``per``): the attributes of its newest staged row.
 
     Ties on ``received_at`` go to the smallest attribute values in column order, NULLs last.
     Rows with a NULL key column are left out.
     """
     rows = _usable(staged, spec.keys)
-    return pick_one(rows, list(spec.keys), [newest_first("received_at"), *nulls_last(*spec.attrs)], list(spec.attrs))
+    return pick_one(rows, [*spec.keys, *per], [newest_first("received_at"), *nulls_last(*spec.attrs)], list(spec.attrs))
 
 
 def merge_dimension(dimension: DataFrame, staged: DataFrame, spec: DimensionSpec, load_ts: datetime,
-                    skip_unchanged: bool = False, max_existing_id: int | None = None,
-                    staged_rows: int | None = None) -> DataFrame:
+                    skip_unchanged: bool = False, max_existing_id: int | None = None) -> DataFrame:
     """Upsert one dimension from staged rows (type 1).
 
     Every dimension row sharing a staged natural key takes the winning attributes and the load
     stamp, even when nothing changed (pass ``skip_unchanged=True`` to restamp only real changes).
     New keys get ids after the current maximum, in ascending key order (text by code point).
-    ``staged_rows`` (the staged row count, if known) bounds the number of new keys.
     """
     winners = dimension_winners(staged, spec)
     schema = schemas.TABLES[spec.table]
     merged = upsert(conform(dimension, schema), winners, spec.keys, spec.attrs, spec.id_col, "load_dttm",
-                    load_ts, skip_unchanged=skip_unchanged, max_existing_id=max_existing_id,
-                    source_rows_at_most=staged_rows)
+                    load_ts, skip_unchanged=skip_unchanged, max_existing_id=max_existing_id)
     return conform(merged, schema)
 
 
@@ -136,19 +133,19 @@ def fact_order() -> list:
             *nulls_last("order_status", "order_completion_date")]
 
 
-def fact_winners(resolved: DataFrame) -> DataFrame:
-    """One source row per fact key, chosen by ``fact_order``."""
-    return pick_one(resolved, list(FACT_KEYS), fact_order(), list(FACT_UPDATES))
+def fact_winners(resolved: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One source row per fact key (and ``per``), chosen by ``fact_order``."""
+    return pick_one(resolved, [*FACT_KEYS, *per], fact_order(), list(FACT_UPDATES))
 
 
 def merge_fact(f_order: DataFrame, resolved: DataFrame, load_ts: datetime, skip_unchanged: bool = False,
-               max_existing_id: int | None = None, winners_at_most: int | None = None) -> DataFrame:
+               max_existing_id: int | None = None) -> DataFrame:
     """Upsert orders on the fact key; matched facts take the winner's completion date and status
     (a NULL overwrites) and the load stamp. New keys get order ids in ascending key order."""
     merged = upsert(conform(f_order, schemas.F_ORDER), fact_winners(resolved), FACT_KEYS, FACT_UPDATES,
                     "order_id", "load_dttm", load_ts,
                     id_order=[F.col(k).asc_nulls_last() for k in FACT_KEYS], skip_unchanged=skip_unchanged,
-                    max_existing_id=max_existing_id, source_rows_at_most=winners_at_most)
+                    max_existing_id=max_existing_id)
     return conform(merged, schemas.F_ORDER)
 
 
@@ -187,19 +184,16 @@ def load_warehouse(warehouse: Warehouse, feeds: Feeds, load_ts: datetime, skip_u
     them together.
     """
     staged = scratch("staged", stage_sources(feeds.orders, feeds.customers))
-    staged_rows = staged.count()
     ids = max_ids({spec.table: (getattr(warehouse, spec.table), spec.id_col) for spec in DIMENSIONS}
                   | {"f_order": (warehouse.f_order, "order_id")})
     dims = {spec.table: materialize(spec.table, merge_dimension(getattr(warehouse, spec.table), staged, spec,
-                                                                load_ts, skip_unchanged, ids[spec.table], staged_rows))
+                                                                load_ts, skip_unchanged, ids[spec.table]))
             for spec in DIMENSIONS}
     resolved = resolve_keys(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    # One source row per fact key, materialized: its count bounds the new facts, so the full outer
-    # join with the fact table runs once, in the write.
+    # One source row per fact key, materialized because both halves of the merge read it.
     winners = scratch("fact_winners", fact_winners(resolved).withColumn("source_order_id", F.lit(None).cast("bigint"))
                       .withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
-    fact = materialize("f_order", merge_fact(warehouse.f_order, winners, load_ts, skip_unchanged, ids["f_order"],
-                                             winners_at_most=winners.count() if scratch is not _lazy else None))
+    fact = materialize("f_order", merge_fact(warehouse.f_order, winners, load_ts, skip_unchanged, ids["f_order"]))
     if report_skipped:
         materialize("skipped_natural_keys", skipped_rows(staged))
     return Warehouse(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)

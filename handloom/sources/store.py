@@ -3,10 +3,11 @@
 Parquet folders have no transactions, and overwriting a folder that the same job reads destroys
 it. The store therefore never overwrites. Each run writes its tables into a new folder
 ``<root>/runs/<run_id>/<table>``; only then is a commit record written under
-``<root>/_commits/seq=<n>``. The record lists, for every table, the folder holding its current
+``<root>/_commits/seq=<n>/attempt=<id>``. The record lists, for every table, the folder holding its current
 version, so tables a run did not touch carry over. Readers follow the newest commit, so they see
 either the previous state or the new one, never a half-written run. A failed run leaves only an
-uncommitted folder behind, and a rerun writes a new one.
+uncommitted folder behind, and a rerun writes a new one. A record is one file that appears whole, in a
+folder of its own attempt, so a stop while it is written leaves nothing that a later commit could meet.
 
 The store assumes one writer at a time. Commit records also carry a free-text ``tag`` (such as the
 last day a replay loaded) so that a stopped job can resume where it left off.
@@ -19,7 +20,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from handloom.schemas import TABLES
 
@@ -35,18 +35,12 @@ class TableStore:
         self._head: tuple[int, dict[str, str], str | None] | None = None
 
     # -- reading ---------------------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
     def _commits(self) -> DataFrame | None:
-        if not self._exists(f"{self.root}/_commits"):
-            return None
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA + ", seq INT").parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return None
+        return self.spark.read.schema(_COMMIT_SCHEMA + ", seq INT, attempt STRING").parquet(f"{self.root}/_commits")
 
     def head(self, refresh: bool = False) -> tuple[int, dict[str, str], str | None]:
         """Return (sequence number, table -> folder, tag) of the newest commit; (0, {}, None) if none.
@@ -100,10 +94,6 @@ class TableStore:
             run.write(name, df)
         return run.commit(tag)
 
-    def history(self) -> DataFrame | None:
-        """All commit records, one row per table and commit."""
-        return self._commits()
-
 
 class Run:
     """Tables written for one run of a job, published together by ``commit``."""
@@ -126,6 +116,10 @@ class Run:
         self.paths[name] = path
         return self.store.spark.read.schema(df.schema).parquet(path)
 
+    def keep(self, name: str, published_as: str) -> None:
+        """Publish the current version of table ``name`` under a second name too."""
+        self.paths[published_as] = self.store.tables()[name]
+
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table that is read again but never published."""
         path = self.path(f"_scratch/{name}")
@@ -139,6 +133,7 @@ class Run:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         record = self.store.spark.createDataFrame(
             [(name, path, self.run_id, tag, now) for name, path in sorted(paths.items())], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.store.root}/_commits/seq={seq + 1}")
+        folder = f"{self.store.root}/_commits/seq={seq + 1}/attempt={uuid.uuid4().hex}"
+        record.coalesce(1).write.mode("errorifexists").parquet(folder)
         self.store._head = (seq + 1, paths, tag)
         return self.run_id

@@ -17,14 +17,13 @@ from handloom.operators.quality import rule_violations
 from handloom.operators.sampling import stratified_sample
 
 
-@pytest.mark.parametrize("single", [1_000_000, 0], ids=["one-task", "range-partitioned"])
-def test_ordered_positions_match_sorted_order(spark, single):
+@pytest.mark.parametrize("partitions", [None, 1, 5])
+def test_ordered_positions_match_sorted_order(spark, partitions):
     rnd = random.Random(1)
     rows = [(rnd.choice(["b", "a", None, "c"]), i, rnd.randint(0, 3)) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, i int, g int").repartition(7)
     order = [F.col("k").asc_nulls_last(), F.col("i")]
-    got = {r.i: r.pos for r in ordered_positions(df, order, "pos", start=11, partitions=5,
-                                                 single_task_rows=single).collect()}
+    got = {r.i: r.pos for r in ordered_positions(df, order, "pos", start=11, partitions=partitions).collect()}
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1]))
     assert got == {r[1]: n + 11 for n, r in enumerate(expected)}
 
