@@ -1,9 +1,10 @@
-"""The day-by-day replay against separate loads, and its resume after a stop."""
+"""Catching up in one pass against separate nightly loads and refreshes, and going on from an earlier run."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from handloom.plans import mart
 from handloom.plans import replay as rp
 from handloom.plans import warehouse as wh
 from handloom.sources.store import TableStore
@@ -19,9 +20,14 @@ def _feeds(spark):
         order(1, "Ann", "Kim", "mug", date(2024, 1, 5), date(2024, 1, 9), "done", datetime(2024, 10, 2, 9)),
         order(3, "Bo", "Kim", "bowl", date(2024, 2, 1), None, "delivery", datetime(2024, 10, 2, 11)),
         order(4, "Ann", "Lee", "bowl", date(2024, 2, 3), None, "created", datetime(2024, 10, 3, 8)),
+        order(5, "Ann", "Kim", "scarf", date(2024, 1, 2), None, "created", datetime(2024, 10, 3, 9)),
+        order(6, "Bo", "Lee", "mug", None, None, "created", datetime(2024, 10, 2, 12)),
+        order(6, "Bo", "Lee", "mug", None, None, "done", datetime(2024, 10, 3, 12)),
     ]
     customers = [(31,) + CUSTOMERS[0][1:5] + (datetime(2024, 9, 30),),
-                 (32,) + CUSTOMERS[1][1:5] + (datetime(2024, 10, 2, 5),)]
+                 (32,) + CUSTOMERS[1][1:5] + (datetime(2024, 10, 2, 5),),
+                 # after midnight but before the load of day two: Ann's address changes from that load on
+                 (31, "Ann", "9 New St", *CUSTOMERS[0][3:5], datetime(2024, 10, 3, 1))]
     return Feeds(spark.createDataFrame(rows, wh.schemas.ORDER_FEED), spark.createDataFrame(customers, wh.schemas.CUSTOMER_FEED))
 
 
@@ -30,72 +36,69 @@ def _empty(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_replay_equals_loading_each_day(spark, tmp_path):
-    feeds = _feeds(spark)
-    store = TableStore(spark, str(tmp_path / "replay"))
+DAYS = (date(2024, 10, 1), date(2024, 10, 2), date(2024, 10, 3))
+
+
+def _start(spark, root):
+    store = TableStore(spark, str(root))
     store.commit(_empty(spark).tables(), tag="start")
-    final = rp.replay(store, feeds)
-    current = _empty(spark)
-    for day in (date(2024, 10, 1), date(2024, 10, 2), date(2024, 10, 3)):
-        current = wh.load_warehouse(current, rp.day_feeds(feeds, day), rp.load_stamp(day))
-        current = Warehouse(*(t.checkpoint() for t in (current.d_craftsman, current.d_product, current.d_customer, current.f_order)))
-    assert _rows(final.f_order) == _rows(current.f_order)
-    # Bo's order of day one had no customer record yet and is not retried
-    assert final.f_order.filter(F.col("order_created_date") == F.lit("2024-01-06").cast("date")).count() == 0
-    assert store.tag() == "day=2024-10-03;stage=load"
+    mart.full_build(store, _empty(spark), enforce_rules=False)
+    return store
 
 
-def test_stopped_replay_resumes_with_same_tables(spark, tmp_path):
-    feeds = _feeds(spark)
-    whole = TableStore(spark, str(tmp_path / "whole"))
-    whole.commit(_empty(spark).tables(), tag="start")
-    expected = _rows(rp.replay(whole, feeds).f_order)
+def _night(store, feeds, day):
+    """One real nightly load and refresh."""
+    received = F.col("received_at")
+    stamp = datetime(day.year, day.month, day.day, 2) + timedelta(days=1)
+    today = Feeds(feeds.orders.filter(F.to_date(received) == F.lit(day)), feeds.customers.filter(received < F.lit(stamp)))
+    run = store.begin()
+    loaded = wh.load_warehouse(rp.published_warehouse(store), today, stamp, materialize=run.write, scratch=run.scratch)
+    run.commit()
+    mart.refresh_published(store, loaded)
+    return loaded
 
-    stopped = TableStore(spark, str(tmp_path / "stopped"))
-    stopped.commit(_empty(spark).tables(), tag="start")
-    first_day = Feeds(feeds.orders.filter(F.to_date("received_at") == F.lit("2024-10-01").cast("date")), feeds.customers)
-    rp.replay(stopped, first_day)
-    assert stopped.tag() == "day=2024-10-01;stage=load"
-    resumed = TableStore(spark, stopped.root)
-    assert _rows(rp.replay(resumed, feeds).f_order) == expected
 
+def _all_rows(warehouse):
+    return {name: _rows(df) for name, df in warehouse.tables().items()}
 
-def test_report_replay_resumes_a_day_stopped_between_load_and_refresh(spark, tmp_path):
-    from handloom.plans import mart
 
+def test_one_pass_leaves_what_single_nights_leave(spark, tmp_path):
     feeds = _feeds(spark)
+    nightly, whole = _start(spark, tmp_path / "nightly"), _start(spark, tmp_path / "whole")
+    rp.catch_up(whole, feeds, with_report=True)
+    for day in DAYS:
+        assert _all_rows(rp.warehouse_after(whole, day)) == _all_rows(_night(nightly, feeds, day)), day
+    for name in (*wh.schemas.WAREHOUSE_TABLES, mart.REPORT_TABLE, mart.LOG_TABLE):
+        assert _rows(whole.read(name)) == _rows(nightly.read(name)), name
+    # Bo's order of day one had no customer record yet and is not retried
+    assert whole.read("f_order").filter(F.col("order_created_date") == F.lit(date(2024, 1, 6))).count() == 0
+    assert whole.tag() == "day=2024-10-03"
 
-    def start(root):
-        store = TableStore(spark, str(tmp_path / root))
-        store.commit(_empty(spark).tables(), tag="start")
-        mart.full_build(store, _empty(spark), enforce_rules=False)
-        return store
-
-    def refresh(store_, warehouse, day):
-        result = mart.refresh_published(store_, warehouse, tag=rp.day_tag(day, "report"), enforce_rules=False)
-        if not result.changed:
-            store_.commit({}, tag=rp.day_tag(day, "report"))
-
-    whole = start("whole")
-    rp.replay(whole, feeds, after_load=refresh, stages=("load", "report"))
-    expected = _rows(whole.read(mart.REPORT_TABLE))
-
-    stopped = start("stopped")
-
-    def stop_on_second_day(store_, warehouse, day):
-        if day == date(2024, 10, 2):
-            raise RuntimeError("stopped")  # a made-up failure for the test
-        refresh(store_, warehouse, day)
-
-    try:
-        rp.replay(stopped, feeds, after_load=stop_on_second_day, stages=("load", "report"))
-    except RuntimeError:
-        pass
-    assert stopped.tag() == "day=2024-10-02;stage=load"
-    resumed = TableStore(spark, stopped.root)
-    rp.replay(resumed, feeds, after_load=refresh, stages=("load", "report"))
-    assert _rows(resumed.read(mart.REPORT_TABLE)) == expected
-    assert resumed.tag() == "day=2024-10-03;stage=report"
+
+def test_goes_on_after_the_last_published_day(spark, tmp_path):
+    feeds = _feeds(spark)
+    whole, parts = _start(spark, tmp_path / "whole"), _start(spark, tmp_path / "parts")
+    rp.catch_up(whole, feeds, with_report=True)
+    rp.catch_up(parts, Feeds(feeds.orders.filter(F.to_date("received_at") == F.lit(DAYS[0])), feeds.customers),
+                with_report=True)
+    assert parts.tag() == "day=2024-10-01"
+    again = TableStore(spark, parts.root)
+    rp.catch_up(again, feeds, with_report=True)
+    rp.catch_up(again, feeds, with_report=True)
+    for name in (*wh.schemas.WAREHOUSE_TABLES, mart.REPORT_TABLE, mart.LOG_TABLE):
+        assert _rows(again.read(name)) == _rows(whole.read(name)), name
+
+
+def test_store_commits_after_a_stop_during_a_commit(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit({"numbers": spark.range(3)}, tag="one")
+    # what a commit stopped while writing its record leaves behind
+    (tmp_path / "_commits" / "seq=2" / "attempt=stopped" / "_temporary" / "0").mkdir(parents=True)
+    again = TableStore(spark, str(tmp_path))
+    assert again.tag() == "one"
+    again.commit({"numbers": spark.range(5)}, tag="two")
+    fresh = TableStore(spark, str(tmp_path))
+    assert (fresh.tag(), fresh.read("numbers").count()) == ("two", 5)
