@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from handloom.llm.tables import in_slices
+
 UNDETERMINED = "und"
 LEVEL = 6
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -73,8 +75,7 @@ def language_of(text: Column, model: LanguageModel, min_score: float = 0.6) -> C
     """
     names = np.array([*model.dictionaries, UNDETERMINED], dtype=object)
 
-    @F.arrow_udf("lang string, score double, accepted boolean")
-    def classify(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         plain = [_letters(t or "") for t in texts.to_pylist()]
         best, score = np.full(len(plain), len(names) - 1), np.zeros(len(plain))
         told = np.flatnonzero([bool(t) for t in plain])
@@ -84,4 +85,8 @@ def language_of(text: Column, model: LanguageModel, min_score: float = 0.6) -> C
             score[told] = 1 / np.exp2(sizes.min(axis=1, keepdims=True) - sizes).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score),
                                            pa.array(score >= min_score)], names=["lang", "score", "accepted"])
+
+    @F.arrow_udf("lang string, score double, accepted boolean")
+    def classify(texts: pa.Array) -> pa.Array:
+        return in_slices(judge, texts)
     return classify(text)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from handloom.llm.tables import written
+from handloom.llm.tables import in_slices, written
 from handloom.llm.words import WORD, utf8
 
 SLOTS_PER_ROW = 4096
@@ -159,8 +159,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
     low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
+    def cut_some(texts: pa.Array, parts: pa.Array) -> pa.Array:
         out = []
         for text, taken in zip(utf8(texts), parts.to_pylist()):
             words = text.split()
@@ -169,6 +168,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out.append(text)
         return pa.array(out, pa.binary()).cast(pa.string())
 
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
+        return in_slices(cut_some, texts, parts)
+
     moved = {id_col: F.col(id_col) + F.col("round") * ((high or 0) - (low or 0) + 1),
              text_col: cut(F.col(text_col), F.col("_parts"))}
     joined = docs.join(parts, F.col(id_col) == F.col("_id"))

@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from handloom.llm.tables import sliced
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
 DOCUMENTS_PER_SHARD = 1000
@@ -68,7 +71,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], ranks_path: str, length: int) -
     """Per document: checksums of the sequences it fills alone, and the ids that are left."""
     encode = _encoders.get(ranks_path) or _encoders.setdefault(ranks_path, Encoder(ranks_path))
     width, end = 4 * length, np.array([END_ID], "<u4").tobytes()
-    for batch in batches:
+    for batch in chain.from_iterable(map(sliced, batches)):
         full, rest = [], []
         for text in batch.column(2).to_pylist():
             ids = encode(text or "") + end

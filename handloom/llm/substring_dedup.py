@@ -15,6 +15,7 @@ third of all documents share does not gather in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from handloom.llm.tables import merged, written
+from handloom.llm.tables import in_slices, merged, sliced, written
 from handloom.llm.words import utf8
 
 _BASE = 0x9E3779B97F4A7C15
@@ -60,7 +61,7 @@ def _smallest_runs(hashes: np.ndarray, stretch: int) -> np.ndarray:
 
 def _seeds(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterator[pa.RecordBatch]:
     """Short runs to look up, each with the runs of twice its length to its left and right."""
-    for batch in batches:
+    for batch in chain.from_iterable(map(sliced, batches)):
         for i, text in enumerate(utf8(batch.column(1))):
             words = (text or b"").split()
             if len(words) < window:
@@ -79,7 +80,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterat
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, run: int) -> Iterator[pa.RecordBatch]:
     """All full windows around the repeated runs of each document."""
-    for batch in batches:
+    for batch in chain.from_iterable(map(sliced, batches)):
         for i, (text, found) in enumerate(zip(utf8(batch.column(1)), batch.column(2))):
             hashes = run_hashes(text.split())(window)
             around = found.values.to_numpy()[:, None] - np.arange(window - run + 1)
@@ -126,8 +127,7 @@ def without_passages(text: Column, starts: Column, window: int = 50) -> Column:
 
     A struct of ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by one space.
     """
-    @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut_some(texts: pa.Array, starts: pa.Array) -> pa.Array:
         n_words, n_removed, kept = [], [], []
         for text, found in zip(utf8(texts), starts):
             words = left = (text or b"").split()
@@ -143,4 +143,8 @@ def without_passages(text: Column, starts: Column, window: int = 50) -> Column:
         return pa.StructArray.from_arrays(
             [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
              pa.array(kept, pa.binary()).cast(pa.string())], names=["n_words", "n_removed", "kept_text"])
+
+    @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string")
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        return in_slices(cut_some, texts, starts)
     return cut(text, starts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sliced(batch: pa.RecordBatch | pa.Array, rows: int = 1024) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in small slices, so that few texts at a time become Python objects."""
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
+
+
+def in_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``work`` on whole columns, done on small slices of them."""
+    return pa.concat_arrays([work(*part) for part in zip(*map(sliced, columns))] or [work(*columns)])
+
+
 def merged(parts: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """Join many small record batches into batches of about ``rows`` rows."""
     waiting, held = [], 0
