@@ -28,7 +28,7 @@ from handloom.llm.tables import sliced
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
 DOCUMENTS_PER_SHARD = 1000
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 18, 64
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 16, 64
 _BORDER = re.compile(r" (?=\S)")
 
 

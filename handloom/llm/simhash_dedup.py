@@ -39,7 +39,7 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     if not words:
         return 0
     runs = zip(*(words[i:] for i in range(shingle))) if len(words) > shingle else [words]
-    hashes = np.array([xxh64_intdigest(b" ".join(run), HASH_SEED) for run in runs], dtype=">u8")
+    hashes = np.fromiter((xxh64_intdigest(b" ".join(run), HASH_SEED) for run in runs), np.uint64).astype(">u8")
     ones = np.zeros((8, 8), np.int64)
     for start in range(0, len(hashes), 65536):
         octets = hashes[start:start + 65536].view(np.uint8).reshape(-1, 8)
