@@ -129,6 +129,21 @@ def test_packing_places_every_token_once(docs, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_packing_finds_neighbours_in_a_large_table(spark):
+    rnd = random.Random(6)
+    pairs = []
+    for _ in range(4500):
+        words = ["".join(rnd.choices("bcdfghklmnprstvw", k=5)) for _ in range(12)]
+        pairs.append([" ".join(rnd.sample(words, 12)) for _ in range(2)])
+    texts = spark.createDataFrame([(i + 4500 * k, pair[k]) for i, pair in enumerate(pairs) for k in range(2)],
+                                  "doc_id bigint, text string")
+    sequences = {}
+    for r in pack_documents(texts, length=256).collect():
+        sequences.setdefault(r.doc_id, set()).add(r.sequence_id)
+    assert len(sequences) == 9000
+    assert sum(bool(sequences[i] & sequences[i + 4500]) for i in range(4500)) > 0.5 * 4500
+
+
 def test_scores_count_words_and_prefer_familiar_text(spark, docs, empty):
     rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
     known = {w for i, t, *_ in documents() if i % 5 != 1 for w in (t or "").lower().encode().split()}
