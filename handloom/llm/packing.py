@@ -16,6 +16,7 @@ lower ones from all of it. Rarity of terms and the mean length are those of the
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -45,6 +46,9 @@ class Encoder:
 
     No token holds a space that follows another character, so texts can be cut before every space
     that comes before a visible character. Common pieces are encoded once and remembered.
+
+    Tokens that the vocabulary adds by name, such as the end of a text, are single ids wherever their
+    name stands. They are read from the ``.json`` file beside the ranks, if there is one.
     """
 
     def __init__(self, ranks_path: str):
@@ -52,6 +56,11 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.added: dict[str, bytes] = {}
+        if os.path.exists(described := os.path.splitext(ranks_path)[0] + ".json"):
+            with open(described, encoding="utf-8") as file:
+                self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.load(file)["added_tokens"]}
+        self.names = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_ordinary(text), "<u4").tobytes()
@@ -63,6 +72,11 @@ class Encoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if any(name in text for name in self.added):
+            return b"".join(self.added.get(part) or self._plain(part) for part in self.names.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         first, *pieces = text.split(" ")
         ids = [*map(self.known.get, pieces)]
         if None in ids:

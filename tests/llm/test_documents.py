@@ -110,11 +110,12 @@ def test_mix_meets_targets_and_repeats(docs, empty):
 def test_packing_places_every_token_once(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encode = Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t, *_ in documents()}
     for i, text, *_ in documents():
         assert encode(text or "") == ids[i][:-1].tobytes()
+    for text in ("<|endoftext|>", "two  <|endoftext|><|endoftext|>  more \n", "a <|endoftext| > b"):
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     documents_, sequences = {}, {}
     for r in pack_documents(docs, length=64).collect():
         assert zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()) == r.ids_crc32
