@@ -65,12 +65,18 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return LanguageModel({lang: content for lang, content in joined.items() if len(content) >= 8})
 
 
+def lead(sizes: np.ndarray) -> np.ndarray:
+    """The share of each row's smallest size against the next, if every byte more halves a chance."""
+    first = np.sort(sizes, axis=1)[:, :2]
+    return 1 / np.exp2(first[:, :1] - first).sum(axis=1)
+
+
 def language_of(text: Column, model: LanguageModel, min_score: float = 0.6) -> Column:
     """A struct of ``lang``, ``score`` and ``accepted`` for each text.
 
-    The score is the share of the winner if every byte that another language takes more halves that
-    language's chance. ``accepted`` is false below ``min_score``, which is a margin of less than a
-    byte. Ties go to the language with most labelled documents. NULL and texts without a letter are
+    The score compares the winner with the runner-up, whose chance every byte that it takes more
+    halves: 1/2 for a tie, 2/3 for a lead of one byte, however many languages there are. ``accepted``
+    is false below ``min_score``, by default for ties only. Ties go to the language with most labelled documents. NULL and texts without a letter are
     ``und`` with score 0, and rejected; so is every text if no language was learned.
     """
     names = np.array([*model.dictionaries, UNDETERMINED], dtype=object)
@@ -82,7 +88,7 @@ def language_of(text: Column, model: LanguageModel, min_score: float = 0.6) -> C
         if len(told) and len(names) > 1:
             sizes = model.sizes([plain[i] for i in told])
             best[told] = sizes.argmin(axis=1)
-            score[told] = 1 / np.exp2(sizes.min(axis=1, keepdims=True) - sizes).sum(axis=1)
+            score[told] = lead(sizes)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score),
                                            pa.array(score >= min_score)], names=["lang", "score", "accepted"])
 

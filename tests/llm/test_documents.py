@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from handloom.llm.language_id import language_of, learn_languages
+from handloom.llm.language_id import LanguageModel, language_of, learn_languages
 from handloom.llm.language_model import score_texts
 from handloom.llm.mixing import mix_plan, permuted, source_targets
 from handloom.llm.packing import Encoder, pack_documents
@@ -90,6 +90,16 @@ def test_languages_of_held_out_texts(docs, empty):
     assert [r.lang for r in nothing.collect()] == ["und"]
 
 
+def test_a_clear_lead_is_accepted_among_many_languages(spark):
+    """The same text, winner and runner-up are judged alike when more languages are learned."""
+    others = {f"x{i}": b" zq vx jk " for i in range(30)}
+    two = LanguageModel({"en": b" the other there with this from ", "x": b" zq vx jk "})
+    many = LanguageModel({"en": b" the other there with this from ", **others})
+    text = spark.createDataFrame([("the other",)], "text string")
+    few, more = (text.select(language_of(F.col("text"), m).alias("f")).first().f for m in (two, many))
+    assert few.lang == more.lang == "en" and few.accepted and more.accepted and few.score == more.score
+
+
 def test_mix_meets_targets_and_repeats(docs, empty):
     assert source_targets({"a": 10, "b": 100, None: 100}, (3, 1, 2), 1.5, 2) == pytest.approx(
         {"a": 20, "b": 295 / 3, None: 590 / 3})
