@@ -236,16 +236,23 @@ class Trees:
 
 def learn_main_blocks(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = 150,
                       characters: int = 50_000, trees: int = 20, depth: int = 5, seed: int = 5) -> Trees | None:
-    """Learn from ``sample`` pages with the smallest hashes of their ids; None if none has an article.
+    """Learn from the ``sample`` pages with an article whose ids have the smallest hashes; None if none has one.
 
     Pages longer than ``characters`` are not used for learning.
     """
-    rows = (pages.filter(F.length(html_col) <= characters).orderBy(F.xxhash64(id_col), html_col).limit(sample)
-            .select(html_col).collect())
+    @F.arrow_udf("boolean")
+    def has_article(html: pa.Array) -> pa.Array:
+        return pa.array([bool(article_parts(page)[0]) for page in html.to_pylist()], pa.bool_())
+
+    def drawn(rows: DataFrame) -> list[tuple[list[str], list[str]]]:
+        first = rows.orderBy(F.xxhash64(id_col), html_col).limit(sample).select(html_col)
+        return [parts for row in first.collect() if (parts := article_parts(row[0]))[0]]
+
+    # The tag is quick to find. All pages that have it are parsed only if those drawn hold no text in it.
+    tagged = pages.filter((F.length(html_col) <= characters) & F.col(html_col).rlike("(?i)<(article|main)"))
     draw, features, labels = random.Random(seed), [], []
-    for row in rows:
-        main, other = article_parts(row[0])
-        for _ in range(3) if main else ():
+    for main, other in drawn(tagged) or drawn(tagged.filter(has_article(html_col))):
+        for _ in range(3):
             page = Page(practice_page(main[:draw.randint(1, 40)], other, draw))
             features.append(describe(page))
             labels.append(holds_main_text(page))

@@ -31,6 +31,13 @@ def test_main_text_of_known_and_new_layouts(spark):
     assert learn_main_blocks(pages.limit(0)) is None
 
 
+def test_few_pages_with_an_article_are_enough_to_learn(spark):
+    rows = [page(i, f"<div><p>{STORY}</div>" + "<article></article>" * (i % 2)) for i in range(62) if i not in (2, 47)]
+    assert learn_main_blocks(spark.createDataFrame(rows, "page_id int, html string"), sample=3) is None
+    rows += [page(i, f"<article><p>{STORY * 2}</article>") for i in (2, 47)]
+    assert learn_main_blocks(spark.createDataFrame(rows, "page_id int, html string"), sample=3) is not None
+
+
 def test_dropped_blocks_drop_what_they_hold():
     assert kept_blocks([-1, 0, 1, 0, 3], np.array([1.0, -5.0, 2.0, -1.0, 4.0])) == [True, False, False, True, True]
     assert [t for _, t, _ in Page("<p>a<p>b<br>c<div>d</div>e<script><p>x</script>").texts()] == ["a", "b c", "d", "e"]
