@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from handloom.session import new_run_folder
 from handloom.sources.tables import table_path
@@ -48,3 +49,13 @@ def merged(parts: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.
             waiting, held = [], 0
     if waiting:
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def sampled(rows: DataFrame, key: str, size: int, seed: int = 1) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hashes of ``key``.
+
+    Rows are counted first, so each task keeps only about its share instead of ``size`` rows of its own.
+    """
+    place = F.xxhash64(F.lit(seed), key)
+    share = min(1.0, (1.1 * size + 1000) / max(rows.count(), 1))
+    return rows.filter(place <= int(-(1 << 63) + share * ((1 << 64) - 1025))).orderBy(place, key).limit(size)
