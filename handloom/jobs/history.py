@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handloom.functions.text import email_key, name_key
-from handloom.operators.graph import connected_components
 from handloom.operators.history import scd2_versions
 from handloom.plans.audits import dedupe_feed
+from handloom.plans.people import person_clusters
+from handloom.plans.warehouse import CUSTOMER
 from handloom.sources.tables import read_table
 
 CUSTOMER_ATTRS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
@@ -51,18 +51,7 @@ CRAFTSMAN_SCD2_HISTORY_SQL = _versions_sql("craft_products_orders", "craftsman_i
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster warehouse customer rows that are probably one person.
-
-    Rows link when their normalized emails are equal and non-empty, or their normalized names are
-    equal and non-empty and their birthdays equal; clusters are the connected components.
-    """
-    customers = read_table(spark, data_dir, "d_customer").select(
-        "customer_id", email_key("customer_email").alias("_email"), name_key("customer_name").alias("_name"),
-        "customer_birthday")
-    by_email = customers.filter(F.col("_email") != "").select(
-        "customer_id", F.concat(F.lit("e:"), F.col("_email")).alias("link"))
-    by_name = customers.filter((F.col("_name") != "") & F.col("customer_birthday").isNotNull()).select(
-        "customer_id", F.concat(F.lit("n:"), F.col("_name"), F.lit("|"), F.col("customer_birthday").cast("string")).alias("link"))
-    labels = connected_components(by_email.unionByName(by_name), "customer_id", "link", nodes=customers)
+    """Cluster warehouse customer rows that are probably one person, with the size of each cluster."""
+    labels = person_clusters(read_table(spark, data_dir, "d_customer"), CUSTOMER)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")

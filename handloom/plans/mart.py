@@ -18,7 +18,7 @@ from handloom import schemas
 from handloom.operators.quality import failed_rules, rule_violations
 from handloom.plans import incremental
 from handloom.plans.report import NEWEST_STAMP, customer_report, enrich_facts, number_report, report_columns
-from handloom.sources.store import TableStore
+from handloom.sources.store import Run, TableStore
 from handloom.sources.tables import Warehouse
 
 REPORT_TABLE = "customer_report_datamart"
@@ -56,15 +56,16 @@ def log_row(spark: SparkSession, log: DataFrame | None, stamp) -> DataFrame | No
 
 
 def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period", ties: str = "first",
-               enforce_rules: bool = True) -> Published:
+               enforce_rules: bool = True, run: Run | None = None) -> Published:
     """Reset the report and its log, build the report from the whole warehouse and publish both.
 
     The log gets one row: the newest stamp of the four tables among the facts used (none if there
     are none). If a rule fails, the unpublished candidate is returned with ``published=False``. With
-    ``enforce_rules=False`` failed rules are only logged and the report is published.
+    ``enforce_rules=False`` the report is published anyway, with the results as ``customer_report_rules``.
+    Tables already written to ``run`` are published in the same commit.
     """
     spark = store.spark
-    run = store.begin()
+    run = run or store.begin()
     # Aggregate once into the run folder, then number the written rows.
     unnumbered = run.scratch("report_unnumbered", customer_report(enrich_facts(warehouse), top_scope, ties))
     report = run.write(REPORT_TABLE, report_columns(number_report(unnumbered, ties)))
@@ -72,6 +73,8 @@ def full_build(store: TableStore, warehouse: Warehouse, top_scope: str = "period
     new_log = log_row(spark, None, stamp)
     log = run.write(LOG_TABLE, new_log if new_log is not None else spark.createDataFrame([], schemas.LOAD_LOG))
     violations = report_rules(report, ties)
+    if not enforce_rules:
+        violations = run.write(RULES_TABLE, violations)
     failed = failed_rules(violations)
     if failed and not enforce_rules:
         logging.getLogger(__name__).warning("report published although rules failed: %s", ", ".join(failed))

@@ -33,6 +33,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._head: tuple[int, dict[str, str], str | None] | None = None
+        # What this object wrote: folders of tables, and its commit records by number.
+        self._tables_made: set[str] = set()
+        self._commits_made: dict[int, str] = {}
 
     # -- reading ---------------------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -95,6 +98,49 @@ class TableStore:
         return run.commit(tag)
 
 
+    # -- clean-up --------------------------------------------------------------------------
+    def _kept(self, commits: int) -> tuple[set[int], set[str]]:
+        """The newest ``commits`` commits and the folders they name."""
+        found = self._commits()
+        if found is None:
+            return set(), set()
+        newest = {int(r.seq) for r in found.select("seq").distinct().orderBy(F.desc("seq")).limit(commits).collect()}
+        return newest, {r.path for r in found.filter(F.col("seq").isin(*newest)).select("path").distinct().collect()}
+
+    def discard_unused(self, keep: int = 1) -> list[str]:
+        """Remove what this object wrote and none of the newest ``keep`` commits names.
+
+        That covers older versions, intermediate tables and runs that never committed, but only folders
+        that this very object made; for others see ``unused_folders``. The current version always stays.
+        Frames that still read a removed folder fail. Returns the removed folders.
+        """
+        commits, tables = self._kept(max(keep, 1))
+        gone = {path for path in self._tables_made if path not in tables}
+        old = {seq: path for seq, path in self._commits_made.items() if seq not in commits}
+        jvm = self.spark.sparkContext._jvm
+        # Records go first: a stop in between leaves unused folders, never a record of missing ones.
+        for path in [*old.values(), *sorted(gone)]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._tables_made -= gone
+        self._commits_made = {seq: path for seq, path in self._commits_made.items() if seq not in old}
+        return sorted(gone)
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders of tables that none of the newest ``keep`` commits names, whoever wrote them.
+
+        For an operator to remove: what stopped runs and earlier processes left behind. A run that is
+        still writing is listed too, so look only while no job runs.
+        """
+        _, tables = self._kept(max(keep, 1))
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/runs/*/*")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        named = {jvm.org.apache.hadoop.fs.Path(path).toUri().getPath() for path in tables}
+        found = files.globStatus(pattern) or []
+        return sorted(str(f.getPath()) for f in found if f.getPath().toUri().getPath() not in named)
+
+
 class Run:
     """Tables written for one run of a job, published together by ``commit``."""
 
@@ -112,6 +158,7 @@ class Run:
         Later steps read the written copy, so the table is computed once and its lineage is cut.
         """
         path = self.path(name)
+        self.store._tables_made.add(path)
         df.write.mode("errorifexists").parquet(path)
         self.paths[name] = path
         return self.store.spark.read.schema(df.schema).parquet(path)
@@ -123,6 +170,7 @@ class Run:
     def scratch(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table that is read again but never published."""
         path = self.path(f"_scratch/{name}")
+        self.store._tables_made.add(path)
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.schema(df.schema).parquet(path)
 
@@ -135,5 +183,6 @@ class Run:
             [(name, path, self.run_id, tag, now) for name, path in sorted(paths.items())], _COMMIT_SCHEMA)
         folder = f"{self.store.root}/_commits/seq={seq + 1}/attempt={uuid.uuid4().hex}"
         record.coalesce(1).write.mode("errorifexists").parquet(folder)
+        self.store._commits_made[seq + 1] = folder
         self.store._head = (seq + 1, paths, tag)
         return self.run_id

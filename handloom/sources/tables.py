@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handloom import schemas
+from handloom.sources.store import TableStore
 
 
 def table_path(root: str, name: str) -> str:
@@ -63,6 +64,11 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(*(read_table(spark, root, name) for name in schemas.WAREHOUSE_TABLES))
 
 
+def published_warehouse(store: TableStore) -> Warehouse:
+    """The warehouse tables last published in ``store``."""
+    return Warehouse(*(store.read(name) for name in schemas.WAREHOUSE_TABLES))
+
+
 def read_feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds(read_table(spark, root, "craft_products_orders"), read_table(spark, root, "customers"))
 
