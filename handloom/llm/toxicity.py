@@ -75,6 +75,16 @@ def read_words(texts: list[str]) -> Words:
     return Words(spelling, grams, starts, np.searchsorted(ends, place[starts] - 1, "right"))
 
 
+def read_many(texts: list[str]) -> Words:
+    """``read_words`` for any number of texts, a few at a time, since reading takes far more room than the result."""
+    parts, grams = [], 0
+    for start in range(0, len(texts), 32):
+        part = read_words(texts[start:start + 32])
+        parts.append((part.spelling, part.grams, part.first_gram + grams, part.text + start))
+        grams += len(part.grams)
+    return Words(*map(np.concatenate, zip(*parts))) if parts else read_words([])
+
+
 def windows_of(text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """All windows over the words of each text: first word and length, and the text they belong to.
 
@@ -294,7 +304,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 8, warm_up: int = 1
           seed: int = 5) -> ToxicityNet:
     """Fit the network to lower-cased texts, in sorted order, and their labels (0 or 1)."""
     random = np.random.default_rng(seed)
-    words = read_words(texts)
+    words = read_many(texts)
     windows, owner = windows_of(words.text, len(texts))
     net = ToxicityNet(*word_evidence(words, toxic, least_texts), seed)
     rate = np.clip(toxic.mean(), 1e-3, 1 - 1e-3) if len(toxic) else 1e-3
