@@ -302,3 +302,22 @@ def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float
 def approx_top_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop craftsmen carrying at least one percent of all feed rows, with their row counts."""
     return A.top_row_carriers(read_table(spark, data_dir, "craft_products_orders"), "craftsman_id", 0.01)
+
+
+def craftsmen_also_ordered_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each craftsman's customers, the five other craftsmen whose customers overlap most with theirs."""
+    return A.craftsmen_also_ordered_from(_enriched(spark, data_dir))
+
+
+# Customers shared by every two craftsmen, over those of either; the five most similar of each.
+CRAFTSMEN_ALSO_ORDERED_FROM_SQL = f"""
+{_E}, p AS (SELECT DISTINCT craftsman_id, customer_id FROM e),
+s AS (SELECT craftsman_id, COUNT(*) n FROM p GROUP BY 1),
+o AS (SELECT a.craftsman_id, b.craftsman_id other_craftsman_id, COUNT(*) shared_customers
+      FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.craftsman_id <> b.craftsman_id GROUP BY 1, 2),
+q AS (SELECT o.*, shared_customers / (s.n + t.n - shared_customers) similarity
+      FROM o JOIN s ON s.craftsman_id = o.craftsman_id JOIN s t ON t.craftsman_id = o.other_craftsman_id)
+SELECT craftsman_id, CAST(rank AS INT) rank, other_craftsman_id, shared_customers, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY craftsman_id ORDER BY similarity DESC, other_craftsman_id) rank FROM q) r
+WHERE rank <= 5
+"""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from handloom import schemas
 from handloom.jobs.common import fresh_store
-from handloom.jobs.warehouse import STAGE_SOURCES_SQL
+from handloom.jobs.warehouse import (
+    MERGE_DIM_PRODUCT_SQL, MERGE_FACT_ORDERS_SQL, RESOLVE_FACT_KEYS_SQL, STAGE_SOURCES_SQL, load_warehouse_run,
+)
 from handloom.plans import audits as AU
-from handloom.plans.warehouse import CRAFTSMAN, CUSTOMER, PRODUCT, stage_sources
+from handloom.plans.warehouse import CRAFTSMAN, CUSTOMER, PRODUCT, resolve_keys, stage_sources
 from handloom.sources.tables import read_feeds, read_table, read_warehouse
 
 _COLS = ", ".join(schemas.field_names(schemas.ORDER_FEED))
@@ -280,3 +282,29 @@ UNION ALL SELECT 'null_product_key_rows', COUNT(*) FROM s
   WHERE product_name IS NULL OR product_description IS NULL OR product_price IS NULL
 UNION ALL SELECT 'null_customer_key_rows', COUNT(*) FROM s WHERE customer_name IS NULL OR customer_email IS NULL
 """
+
+
+def shop_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds, then account for every shop order: the facts that carry it, or why none does."""
+    feeds = read_feeds(spark, data_dir)
+    store, loaded = load_warehouse_run(spark, data_dir)
+    resolved = resolve_keys(stage_sources(feeds.orders, feeds.customers), loaded.d_craftsman, loaded.d_product, loaded.d_customer)
+    keys = store.begin().scratch("order_keys", AU.order_keys(resolved))
+    return AU.shop_order_reconciliation(feeds, keys, loaded)
+
+
+_FACT_KEY = "product_id, craftsman_id, customer_id, order_created_date"
+
+# Every shop order with its newest price, its facts, the orders that share them, and why there are none.
+SHOP_ORDER_RECONCILIATION_SQL = f"""
+WITH k AS (SELECT DISTINCT source_order_id o, {_FACT_KEY} FROM ({RESOLVE_FACT_KEYS_SQL}) r),
+fo AS ({MERGE_FACT_ORDERS_SQL}), dp AS ({MERGE_DIM_PRODUCT_SQL}), latest AS ({FEED_LATEST_ORDER_STATE_SQL}),
+f AS (SELECT k.o, COUNT(*) facts, SUM(dp.product_price) fact_money
+      FROM k JOIN fo USING ({_FACT_KEY}) JOIN dp ON dp.product_id = k.product_id GROUP BY k.o),
+s AS (SELECT a.o, COUNT(DISTINCT b.o) sharing FROM k a JOIN k b USING ({_FACT_KEY}) WHERE a.o <> b.o GROUP BY a.o),
+u AS (SELECT DISTINCT order_id o FROM craft_products_orders WHERE customer_id IN (SELECT customer_id FROM customers))
+SELECT l.order_id, l.product_price order_price, coalesce(f.facts, 0) facts,
+       CAST(coalesce(f.fact_money, 0) AS DECIMAL(25,2)) fact_money, coalesce(s.sharing, 0) sharing_orders,
+       CASE WHEN f.facts > 0 THEN NULL WHEN u.o IS NULL THEN 'unknown_customer' ELSE 'null_natural_key' END missing_reason
+FROM latest l LEFT JOIN f ON f.o = l.order_id LEFT JOIN s ON s.o = l.order_id LEFT JOIN u ON u.o = l.order_id
+"""

@@ -17,6 +17,7 @@ from handloom import schemas
 from handloom.functions.expressions import age_years, days_between
 from handloom.operators.dedupe import pick_one
 from handloom.operators.keys import equal_groups
+from handloom.operators.overlap import shared_members
 from handloom.operators.ranking import top_n
 from handloom.session import shared_folder
 from handloom.plans.report import CRAFTSMAN_COLS, finish_measures, median_tenths, order_measures, with_period
@@ -270,3 +271,20 @@ def top_row_carriers(rows: DataFrame, key: str, min_share: float = 0.01) -> Data
     counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = rows.filter(F.col(key).isNotNull()).count()
     return counts.filter(F.col("_n") >= F.lit(min_share * total)).select(key, F.col("_n").cast("double").alias("estimated_rows"))
+
+
+def craftsmen_also_ordered_from(enriched: DataFrame, n: int = 5) -> DataFrame:
+    """Per craftsman, the ``n`` others whose customers overlap most with theirs.
+
+    The similarity is the number of customers that both have over those that either has; ties go to
+    the smaller id.
+    """
+    pairs = shared_members(enriched, "craftsman_id", "customer_id")
+    similarity = F.col("shared") / (F.col("one_size") + F.col("other_size") - F.col("shared"))
+    # Every pair counts for both of its craftsmen.
+    way = lambda a, b: F.struct(F.col(a).alias("craftsman_id"), F.col(b).alias("other_craftsman_id"))
+    both = pairs.select(F.explode(F.array(way("one", "other"), way("other", "one"))).alias("way"),
+                        F.col("shared").alias("shared_customers"), similarity.alias("similarity"))
+    ranked = top_n(both.select("way.*", "shared_customers", "similarity"), ["craftsman_id"],
+                   [F.desc("similarity"), F.asc("other_craftsman_id")], n)
+    return ranked.select("craftsman_id", "rank", "other_craftsman_id", "shared_customers", "similarity")

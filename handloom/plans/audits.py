@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from handloom import schemas
 from handloom.functions.expressions import newest_first, nulls_last
 from handloom.operators.dedupe import pick_one
-from handloom.plans.warehouse import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, dimension_winners
+from handloom.plans.warehouse import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT_KEYS, PRODUCT, dimension_winners
+from handloom.sources.tables import Feeds, Warehouse
 
 FEED_COLS = schemas.field_names(schemas.ORDER_FEED)
 
@@ -186,3 +187,45 @@ def dimension_changes(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def order_keys(resolved: DataFrame) -> DataFrame:
+    """Which fact keys each shop order has: several if it was re-sent with another price or spelling."""
+    return resolved.select(F.col("source_order_id").alias("shop_order"), *FACT_KEYS).dropna().distinct()
+
+
+def sharing_orders(keys: DataFrame) -> DataFrame:
+    """Per shop order, how many other ones have one of its fact keys.
+
+    An order with a single key shares it with all others there, which a count tells. Only the few orders
+    with several keys are joined to those others, so that an order met under two keys counts once.
+    """
+    per_key = keys.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_orders"))
+    per_order = keys.groupBy("shop_order").agg(F.count(F.lit(1)).alias("_keys"))
+    counted = keys.join(per_key, list(FACT_KEYS)).join(per_order, "shop_order")
+    single = counted.filter("_keys = 1").select("shop_order", (F.col("_orders") - 1).alias("sharing_orders"))
+    several = counted.filter("_keys > 1 AND _orders > 1").select("shop_order", *FACT_KEYS)
+    met = several.join(keys.withColumnRenamed("shop_order", "_other"), list(FACT_KEYS)).filter("_other <> shop_order")
+    return single.unionByName(met.select("shop_order", "_other").distinct().groupBy("shop_order").agg(
+        F.count(F.lit(1)).alias("sharing_orders")))
+
+
+def shop_order_reconciliation(feeds: Feeds, keys: DataFrame, loaded: Warehouse) -> DataFrame:
+    """Per shop order of the feed: its newest price, the facts that carry it and their value, how many
+    other shop orders share them, and why none does.
+
+    ``keys`` comes from ``order_keys``; ``loaded`` is the warehouse after loading the feeds.
+    """
+    price = loaded.d_product.select("product_id", "product_price")
+    facts = (keys.join(loaded.f_order.select(*FACT_KEYS), list(FACT_KEYS)).join(price, "product_id", "left")
+             .groupBy("shop_order").agg(F.count(F.lit(1)).alias("facts"), F.sum("product_price").alias("fact_money")))
+    known = (feeds.orders.select(F.col("order_id").alias("shop_order"), "customer_id")
+             .join(feeds.customers.select("customer_id"), "customer_id", "left_semi")
+             .select("shop_order").distinct().withColumn("_known", F.lit(True)))
+    orders = latest_order_state(feeds.orders).select(F.col("order_id").alias("shop_order"), F.col("product_price").alias("order_price"))
+    joined = orders.join(facts, "shop_order", "left").join(sharing_orders(keys), "shop_order", "left").join(known, "shop_order", "left")
+    reason = F.when(F.col("facts").isNotNull(), None).when(F.col("_known").isNull(), "unknown_customer").otherwise("null_natural_key")
+    return joined.select(
+        F.col("shop_order").alias("order_id"), "order_price", F.coalesce("facts", F.lit(0).cast("bigint")).alias("facts"),
+        F.coalesce("fact_money", F.lit(0)).cast("decimal(25,2)").alias("fact_money"),
+        F.coalesce("sharing_orders", F.lit(0).cast("bigint")).alias("sharing_orders"), reason.alias("missing_reason"))

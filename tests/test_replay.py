@@ -1,15 +1,19 @@
 """Catching up in one pass against separate nightly loads and refreshes, and going on from an earlier run."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from handloom.jobs.replay import craftsman_scd2_from_warehouse, load_feed_by_day
 from handloom.plans import mart
 from handloom.plans import replay as rp
 from handloom.plans import warehouse as wh
+from handloom.plans.restatements import restatements
 from handloom.sources.store import TableStore
 from handloom.sources.tables import Feeds, Warehouse, empty_table
 from tests.fixtures import CUSTOMERS, order
+from tests.helpers import data_dir
 
 
 def _feeds(spark):
@@ -102,3 +106,70 @@ def test_store_commits_after_a_stop_during_a_commit(spark, tmp_path):
     again.commit({"numbers": spark.range(5)}, tag="two")
     fresh = TableStore(spark, str(tmp_path))
     assert (fresh.tag(), fresh.read("numbers").count()) == ("two", 5)
+
+
+def _month_totals(store):
+    sums = store.read(mart.REPORT_TABLE).groupBy("report_period").agg(
+        F.sum("count_order"), F.coalesce(F.sum("customer_money"), F.lit(0)), F.sum("count_order_done")).collect()
+    return {r[0]: tuple(r)[1:] for r in sums}
+
+
+def test_restatements_are_what_the_nightly_reports_differ_in(spark, tmp_path):
+    feeds = _feeds(spark)
+    nightly, whole = _start(spark, tmp_path / "nightly"), _start(spark, tmp_path / "whole")
+    rp.catch_up(whole, feeds)
+    want, before = set(), {}
+    for day in DAYS:
+        _night(nightly, feeds, day)
+        after = _month_totals(nightly)
+        for month in after:
+            pairs = list(zip(before.get(month, (0, 0, 0)), after[month]))
+            if any(a != b for a, b in pairs):
+                want.add((day, month, *[v for pair in pairs for v in pair]))
+        before = after
+    got = {tuple(r) for r in restatements(*rp.stored_versions(whole)).collect()}
+    assert got == want and len(want) > 3
+
+
+def test_restatements_count_a_fact_once_its_craftsman_arrives(spark):
+    """Made-up rows: fact 1 names a craftsman who is loaded a night later; a month of the same day stays open."""
+    n1, n2 = datetime(2024, 10, 2, 2), datetime(2024, 10, 3, 2)
+    day = date(2024, 1, 5)
+    craftsman = lambda i, at: (i, "Kim", "A", None, f"k{i}@example.com", at)
+    fact = lambda i, k, created, status, at: (i, 1, k, 1, created, None, status, at)
+    table = lambda name, rows: spark.createDataFrame(rows, wh.schemas.TABLES[name])
+    before = Warehouse(table("d_craftsman", [craftsman(1, n1)]), table("d_product", [(1, "mug", "clay", "c", Decimal("10.00"), n1)]),
+                       table("d_customer", [(1, "Ann", "B", None, "a@example.com", n1)]), table("f_order", [fact(1, 2, day, "done", n1)]))
+    versions = Warehouse(table("d_craftsman", [craftsman(2, n2)]), table("d_product", []), table("d_customer", []),
+                         table("f_order", [fact(2, 1, date(2024, 10, 1), "created", n1)]))
+    got = [tuple(r) for r in restatements(before, versions).collect()]
+    assert got == [(date(2024, 10, 2), "2024-01", 0, 1, Decimal("0.00"), Decimal("10.00"), 0, 1)]
+
+
+def test_expired_days_are_gone_and_kept_ones_read_the_same(spark, tmp_path):
+    feeds = _feeds(spark)
+    store, other = _start(spark, tmp_path / "store"), _start(spark, tmp_path / "other")
+    two_days = Feeds(feeds.orders.filter(F.to_date("received_at") < F.lit(DAYS[2])), feeds.customers)
+    for s in (store, other):
+        rp.catch_up(s, two_days)
+    before = _all_rows(rp.warehouse_after(store, DAYS[1])), _all_rows(rp.published_warehouse(store))
+    size = lambda: sum(f.stat().st_size for f in (tmp_path / "store").rglob("*") if f.is_file())
+    large = size()
+    assert rp.readable_days(store) == list(DAYS[:2])
+    assert rp.expire_days(store, keep=1) == [DAYS[1]] and size() < large
+    assert (_all_rows(rp.warehouse_after(store, DAYS[1])), _all_rows(rp.published_warehouse(store))) == before
+    left = size()
+    assert rp.expire_days(store, keep=1) == [DAYS[1]] and size() == left
+    for s in (store, other):
+        rp.catch_up(TableStore(spark, s.root), feeds)
+    assert _all_rows(rp.published_warehouse(TableStore(spark, store.root))) == _all_rows(rp.published_warehouse(TableStore(spark, other.root)))
+
+
+def test_craftsman_history_ends_with_the_current_rows(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    history = craftsman_scd2_from_warehouse(spark, folder)
+    assert history.groupBy("craftsman_id").agg(F.count_if("is_current").alias("n")).filter("n <> 1").count() == 0
+    load_feed_by_day(spark, folder, str(tmp_path))
+    columns = ["craftsman_id", "craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
+    assert _rows(history.filter("is_current").select(*columns)) == _rows(TableStore(spark, str(tmp_path)).read("d_craftsman").select(*columns))
+    assert history.filter("valid_to <= valid_from").count() == 0
