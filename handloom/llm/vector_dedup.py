@@ -14,7 +14,8 @@ so pairs are never rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handloom.llm.tables import written
-from handloom.llm.vectors import matrix, self_blocks, usable
+from handloom.llm.vectors import same_length, self_blocks, unit_matrix, usable
 from handloom.operators.graph import components
 
 BLOCK_ROWS = 2048
@@ -76,12 +77,11 @@ def _tree(unit: np.ndarray, least: float) -> list[tuple[int, int]]:
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Verified links of the vectors in each block; rows (block, id, vec) arrive sorted by block."""
+    """Verified links of the vectors in each block; rows (block, id, vec) are of one length, sorted by block."""
     block, ids, unit = np.zeros(0, np.int64), None, None
     for batch in chain(batches, [None]):
         if batch is not None:
-            vectors = matrix(batch.column(2))
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            vectors = unit_matrix(batch.column(2))
             block = np.concatenate([block, batch.column(0).to_numpy()])
             ids = batch.column(1) if ids is None else pa.concat_arrays([ids, batch.column(1)])
             unit = vectors if unit is None else np.concatenate([unit, vectors])
@@ -108,8 +108,7 @@ def _link_cells(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
 def _count_links(block: pa.Table, least: float) -> pa.Table:
     """How many vectors each vector of a block links with; copies count each."""
     chunk, weight = block["chunk"].to_numpy(), block["copies"].to_numpy()
-    unit = matrix(block["vec"])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit = unit_matrix(block["vec"])
     low = chunk == chunk.min()
     links = np.zeros(len(chunk), np.int64)
     if low.all():
@@ -127,29 +126,34 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     Returns one row per input row: the id, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is its own). With the
     default tables, a pair with a cosine of 0.9 shares a cell with a chance of 99.5 percent, a closer
-    one more surely. Vectors that can't be compared link with nothing: NULL, zero, of an unusual
-    length, or with NULL or non-finite components. Other columns are ignored.
+    one more surely. Vectors link only with others of as many components. Those that can't be compared
+    link with nothing: NULL, zero, or with NULL or non-finite components. Other columns are ignored.
     """
-    vectors, dimension = usable(rows, id_col, vector_col)
+    vectors = usable(rows, id_col, vector_col)
     id_type = rows.schema[id_col].dataType.simpleString()
     classes = written(vectors.groupBy("vec").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "classes")
-    lattice = LatticeTables(dimension, tables, groups, scale, seed)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = matrix(batch.column(1))
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        lattices = {}
+        for length, batch in same_length(batches, 1):
+            if length not in lattices:
+                lattices[length] = LatticeTables(length, tables, groups, scale, seed)
+            unit = unit_matrix(batch.column(1))
             for at in range(0, len(unit), 4096):
-                cells = lattice.cells(unit[at:at + 4096])
+                cells = lattices[length].cells(unit[at:at + 4096])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(np.repeat(np.arange(len(cells)) + at, cells.shape[1]))),
                      pa.array(cells.ravel())], names=["id", "cell"])
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, alike in groupby(same_length(batches, 2), key=itemgetter(0)):
+            yield from _link_cells(map(itemgetter(1), alike), least)
+
     entered = written(classes.select("id", "vec").mapInArrow(enter, f"id {id_type}, cell bigint"), "cells")
     met = self_blocks(entered, "cell", BLOCK_ROWS).select("id", F.xxhash64("block").alias("block"))
     links = (met.join(classes.select("id", "vec"), "id").select("block", "id", "vec")
-             .repartition("block").sortWithinPartitions("block")
-             .mapInArrow(lambda b: _link_cells(b, least), f"a {id_type}, b {id_type}"))
+             .repartition("block").sortWithinPartitions(F.size("vec"), "block")
+             .mapInArrow(link, f"a {id_type}, b {id_type}"))
     joined = written(components(links, "a", "b"), "components").withColumnRenamed("node", "id")
     counted = (self_blocks(joined, "component", BLOCK_ROWS).join(classes, "id")
                .select("id", "vec", "copies", "chunk", "block").groupBy("block")

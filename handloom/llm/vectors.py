@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handloom.llm.tables import written
 
 
-def usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """Rows (id, vec) whose vectors can be compared, and their dimension.
-
-    Vectors that are NULL, zero or hold NULL or non-finite components are left out, and so are those
-    whose length isn't the most common one (of equally common lengths, the smallest counts).
-    """
+def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Rows (id, vec) whose vectors can be compared: not NULL or zero, without NULL or non-finite components."""
     vec = F.col("vec")
-    fine = (rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vec"))
+    return (rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vec"))
             .filter(F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                     & F.exists(vec, lambda x: x != 0)))
-    lengths = fine.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimension = lengths["n"] if lengths else 1
-    return fine.filter(F.size("vec") == dimension), dimension
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -32,6 +29,25 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
+def unit_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The same, with every vector scaled to length one."""
+    rows = matrix(column)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True, initial=0)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def same_length(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Split batches so that all vectors of a part have as many components, and tell how many."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column(column)).to_numpy()
+        if (np.diff(lengths) < 0).any():
+            order = np.argsort(lengths, kind="stable")
+            batch, lengths = batch.take(pa.array(order)), lengths[order]
+        edges = np.flatnonzero(np.diff(lengths, prepend=-1, append=-1))
+        for start, end in pairwise(edges.tolist()):
+            yield int(lengths[start]), batch.slice(start, end - start)
+
+
 def chunks(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
     """How many chunks of about ``size`` rows each group has: (key, ``name``)."""
     return written(rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / size).alias(name)), f"{name}_counts")

@@ -96,3 +96,30 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [(n, i) for n, i, _ in sorted(found)] == [(n + 1, i) for n, i in enumerate(order)]
     few = nearest_vectors(table.filter("vec_id < 3"), F.col("vec_id") == 0, k=20)
     assert few.count() == 2 and nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_every_length_and_in_double_precision(spark):
+    random = np.random.default_rng(8)
+    rows = [(i, random.normal(size=8 + i % 3).tolist()) for i in range(90)]
+    rows += [(100 + i, [2 * x for x in rows[i][1]]) for i in range(7)] + [(200, [5e-324, 0.0]), (201, [1e-320, 0.0]), (202, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    same = lambda a, b: len(a) == len(b)
+    unit = {i: np.array(v) / np.abs(v).max() / np.linalg.norm(np.array(v) / np.abs(v).max()) for i, v in rows}
+    links = {i: sum(i != j and same(unit[i], unit[j]) and unit[i] @ unit[j] >= 0.9 for j in unit) for i in unit}
+    assert {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()} == links
+    got = {}
+    for r in nearest_vectors(table, F.lit(True), k=3).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    known = dict(rows)
+    for i, v in rows:
+        others = [j for j, w in rows if j != i and same(v, w)]
+        assert got.get(i, []) == sorted(others, key=lambda j: (-np.dot(v, known[j]), j))[:3]
+
+
+def test_search_through_many_leaves_finds_most_of_the_nearest(spark):
+    matrix = np.random.default_rng(3).normal(size=(4000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 50 == 0, k=20).collect()}
+    want = {(q, int(i)) for q in range(0, 4000, 50)
+            for i in [i for i in np.argsort(-(matrix @ matrix[q]), kind="stable") if i != q][:20]}
+    assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
