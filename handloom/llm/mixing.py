@@ -13,6 +13,7 @@ walks through a whole source.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from handloom.llm.tables import in_slices, written
 from handloom.llm.words import WORD, utf8
 
+_WORDS = re.compile(WORD.encode())
 SLOTS_PER_ROW = 4096
 DOCUMENTS_PER_GROUP = 1024
 
@@ -81,6 +83,20 @@ def draw_shards(slots: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return np.array(dealt).reshape(shards, len(slots))
 
 
+def unbroken_parts(text: bytes, taken: list[tuple[int, int]]) -> list[bytes]:
+    """The parts of a text that hold the ``taken`` words, sorted pairs of first word and number of words."""
+    runs: list[list[int]] = []
+    for first, words in taken:
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], first + words)
+        else:
+            runs.append([first, first + words])
+    if runs and runs[0][0] == 0 and runs[0][1] >= len(text.split()):
+        return [text]
+    places = [word.span() for word in _WORDS.finditer(text)]
+    return [text[places[first][0]:places[min(end, len(places)) - 1][1]] for first, end in runs if first < len(places)]
+
+
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2, block: int = 64,
              shards: int = 64, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +145,7 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              .withColumn("round", F.floor(F.col("slot") / F.col("blocks")).cast("int"))
              .withColumn("key", F.xxhash64("source", "round", F.lit(seed)))
              .select("shard", "source", "round", permute(F.pmod("slot", "blocks"), "blocks", "key").alias("block")))
-    parts = (placed.join(F.broadcast(offsets) if groups == 1 else offsets,
+    parts = (placed.join(offsets,
                          placed["source"].eqNullSafe(offsets["source"]) & (placed["group"] == offsets["group"]))
              .select("id", placed["source"], "start", "size", "offset",
                      F.explode(F.sequence(F.floor(F.col("start") / block),
@@ -147,32 +163,31 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     return documents, pieces
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: float = 2,
+                    **settings) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
-    A document taken whole keeps its text; of one taken in part the taken words stay, joined by one
-    space. A second round gives it another row, whose id is moved beyond the largest id. Documents
-    of which nothing is taken go.
+    Every row holds an unbroken part of a text, as it stands there. A document taken whole keeps its
+    text; of one taken in part, each run of neighbouring words that the mix takes is a row of its own.
+    The first row of a document keeps its id, further ones get ids beyond the largest id, which
+    therefore must be whole numbers. Documents of which nothing is taken and rows without an id go;
+    rows that share an id each give the places that the mix takes of any of them.
     """
-    _, pieces = mix_plan(docs, id_col, text_col, **settings)
-    parts = pieces.groupBy(F.col(id_col).alias("_id"), "round").agg(
+    _, pieces = mix_plan(docs, id_col, text_col, most=most, **settings)
+    parts = pieces.groupBy(F.col(id_col).alias("_id"), F.col("round").alias("_round")).agg(
         F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
     low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
 
     def cut_some(texts: pa.Array, parts: pa.Array) -> pa.Array:
-        out = []
-        for text, taken in zip(utf8(texts), parts.to_pylist()):
-            words = text.split()
-            if sum(p["words"] for p in taken) < len(words):
-                text = b" ".join(w for p in taken for w in words[p["first"]:p["first"] + p["words"]])
-            out.append(text)
-        return pa.array(out, pa.binary()).cast(pa.string())
-
-    @F.arrow_udf("string")
+        return pa.array([unbroken_parts(text or b"", [(p["first"], p["words"]) for p in taken])
+                         for text, taken in zip(utf8(texts), parts.to_pylist())], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
         return in_slices(cut_some, texts, parts)
 
-    moved = {id_col: F.col(id_col) + F.col("round") * ((high or 0) - (low or 0) + 1),
-             text_col: cut(F.col(text_col), F.col("_parts"))}
-    joined = docs.join(parts, F.col(id_col) == F.col("_id"))
-    return joined.select([moved.get(c, F.col(c)).alias(c) for c in docs.columns])
+    joined = docs.join(parts, F.col(id_col) == F.col("_id")).withColumn("_cut", cut(F.col(text_col), F.col("_parts")))
+    rows = joined.select(*docs.columns, "_round", F.posexplode("_cut").alias("_run", "_text"))
+    copy = F.col("_run").cast("bigint") * int(np.ceil(most)) + F.col("_round")
+    new = {id_col: F.col(id_col) + copy * ((high or 0) - (low or 0) + 1), text_col: F.col("_text")}
+    return rows.select([new.get(c, F.col(c)).alias(c) for c in docs.columns])

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from handloom.llm.language_id import LanguageModel, language_of, learn_languages
 from handloom.llm.language_model import score_texts
-from handloom.llm.mixing import mix_plan, permuted, source_targets
+from handloom.llm.mixing import mix_plan, mixed_documents, permuted, source_targets, unbroken_parts
 from handloom.llm.packing import Encoder, pack_documents
 from handloom.llm.simhash_dedup import fingerprint, near_duplicates
 from handloom.llm.substring_dedup import repeated_passages, without_passages
@@ -117,6 +117,19 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mix_plan(empty)[1].count() == 0
 
 
+def test_mixed_documents_are_unbroken_parts(docs, empty):
+    assert unbroken_parts(b" a b\tc\n d e ", [(0, 1), (2, 1), (3, 9)]) == [b"a", b"c\n d e"]
+    assert unbroken_parts(b" a b ", [(0, 1), (1, 1)]) == [b" a b "] and unbroken_parts(b"", [(0, 3)]) == [b""]
+    one = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).withColumn("round", F.lit(0))
+    texts = {r.text for r in one.collect() if r.text}
+    got = mixed_documents(one, block=8).collect()
+    assert len({r.doc_id for r in got}) == len(got) > 0
+    assert all(any(r.text in text for text in texts) for r in got)
+    taken = mix_plan(one, block=8)[1].agg(F.sum("words")).first()[0]
+    assert sum(len(r.text.encode().split()) for r in got) == taken
+    assert mixed_documents(empty).count() == 0
+
+
 def test_packing_places_every_token_once(docs, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
