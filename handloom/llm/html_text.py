@@ -6,7 +6,7 @@ Boosted trees give the chance that a block holds main text. The blocks are then
 the leaves up: a block can only be kept inside kept ones, and dropping a block drops all it holds, so
 the choice with the largest joint probability never contradicts itself.
 
-The trees learn from a bounded sample of pages that mark their article. From its paragraphs and its
+The trees learn from a bounded sample of pages, those that mark their article if there are any. From its paragraphs and its
 other texts further pages are put together, with other layouts, names and inserts, so that the model
 does not depend on one site's markup.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import escape
 from html.parser import HTMLParser
@@ -27,6 +28,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from handloom.llm.tables import in_slices
 from handloom.session import new_run_folder
 
 # Elements that start a block of their own, those without an end tag, and those whose text is never shown
@@ -47,6 +49,8 @@ AGAINST = frozenset("""nav navigation navbar menu breadcrumb breadcrumbs header
 advert advertisement sponsored sponsor promo banner notice cookie cookies consent alert popup modal newsletter subscribe signup
 form login search share sharing social related recommended comment comments reply replies discussion disqus respond pagination
 pager tags meta copyright legal toolbar dialog""".split())
+# Elements that hold a piece of a longer text.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?]")
 
@@ -172,11 +176,25 @@ def holds_main_text(page: Page) -> np.ndarray:
     return np.array(holds)
 
 
-def article_parts(html: str) -> tuple[list[str], list[str]]:
-    """The paragraphs of a page's article or main element, and its other texts."""
-    page, inside = Page(html), [False]
+def article_parts(html: str, marked: bool = True) -> tuple[list[str], list[str]]:
+    """The paragraphs of a page's article, and its other texts.
+
+    The article is what an article or main element holds. If pages aren't ``marked`` that way, it is
+    the block whose paragraphs hold the most text outside links.
+    """
+    page, against = Page(html), [False]
+    for i in range(1, len(page.tag)):
+        against.append(against[page.parent[i]] or bool(page.names[i] & AGAINST))
+    roots = {i for i, tag in enumerate(page.tag) if tag in ("article", "main")}
+    if not marked:
+        plain = Counter()
+        for block, text, links in page.texts():
+            home = page.parent[block] if page.tag[block] in PARAGRAPHS else block
+            plain[home] += 0 if against[block] else len(text) - links
+        roots = {block for block, size in plain.most_common(1) if size}
+    inside = [0 in roots]
     for i in range(1, len(page.tag)):
-        inside.append((inside[page.parent[i]] or page.tag[i] in ("article", "main")) and not page.names[i] & AGAINST)
+        inside.append((inside[page.parent[i]] or i in roots) and not page.names[i] & AGAINST)
     parts: tuple[list[str], list[str]] = ([], [])
     for block, text, _ in page.texts():
         parts[not inside[block]].append(text)
@@ -236,22 +254,29 @@ class Trees:
 
 def learn_main_blocks(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = 150,
                       characters: int = 50_000, trees: int = 20, depth: int = 5, seed: int = 5) -> Trees | None:
-    """Learn from the ``sample`` pages with an article whose ids have the smallest hashes; None if none has one.
+    """Learn from the ``sample`` pages with an article whose ids have the smallest hashes.
 
-    Pages longer than ``characters`` are not used for learning.
+    If no page has an article or main element with text, any pages serve, and their article is told by
+    where most of the text is. Pages longer than ``characters`` are not used for learning. None if no
+    page holds enough to learn from.
     """
+    place = F.xxhash64(id_col)
+    short = pages.filter(F.length(html_col) <= characters)
+
     @F.arrow_udf("boolean")
     def has_article(html: pa.Array) -> pa.Array:
         return pa.array([bool(article_parts(page)[0]) for page in html.to_pylist()], pa.bool_())
 
-    def drawn(rows: DataFrame) -> list[tuple[list[str], list[str]]]:
-        first = rows.orderBy(F.xxhash64(id_col), html_col).limit(sample).select(html_col)
-        return [parts for row in first.collect() if (parts := article_parts(row[0]))[0]]
+    def drawn(chosen: Column, marked: bool = True) -> list[tuple[list[str], list[str]]]:
+        # Only hashes are ranked; the pages themselves are read once it is known which ones count.
+        first = short.filter(chosen).select(place.alias("place")).orderBy("place").limit(sample).collect()
+        rows = short.filter(place.isin([row[0] for row in first])).filter(chosen).orderBy(place, html_col).limit(sample)
+        return [parts for row in rows.select(html_col).collect() if (parts := article_parts(row[0], marked))[0]]
 
     # The tag is quick to find. All pages that have it are parsed only if those drawn hold no text in it.
-    tagged = pages.filter((F.length(html_col) <= characters) & F.col(html_col).rlike("(?i)<(article|main)"))
+    tagged = F.col(html_col).rlike("(?i)<(article|main)")
     draw, features, labels = random.Random(seed), [], []
-    for main, other in drawn(tagged) or drawn(tagged.filter(has_article(html_col))):
+    for main, other in drawn(tagged) or drawn(tagged & has_article(html_col)) or drawn(F.trim(html_col) != "", marked=False):
         for _ in range(3):
             page = Page(practice_page(main[:draw.randint(1, 40)], other, draw))
             features.append(describe(page))
@@ -292,10 +317,9 @@ def main_text(html: Column, trees: Trees | None) -> Column:
     """The main text of each page: blocks in page order, joined by two line breaks.
 
     White space inside a block becomes one space. NULL, empty and blank pages have an empty text, and
-    so has every page if there was none to learn from.
+    so has every page if there was nothing to learn from.
     """
-    @F.arrow_udf("string")
-    def extract(pages: pa.Array) -> pa.Array:
+    def extract_some(pages: pa.Array) -> pa.Array:
         parsed = [Page(html or "") for html in pages.to_pylist()]
         if not parsed or trees is None:
             return pa.array([""] * len(parsed), pa.string())
@@ -305,4 +329,8 @@ def main_text(html: Column, trees: Trees | None) -> Column:
             kept = kept_blocks(page.parent, scores)
             texts.append("\n\n".join(text for block, text, _ in page.texts() if kept[block]))
         return pa.array(texts, pa.string())
+
+    @F.arrow_udf("string")
+    def extract(pages: pa.Array) -> pa.Array:
+        return in_slices(extract_some, pages)
     return extract(html)

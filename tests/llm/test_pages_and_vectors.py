@@ -31,9 +31,19 @@ def test_main_text_of_known_and_new_layouts(spark):
     assert learn_main_blocks(pages.limit(0)) is None
 
 
+def test_pages_without_marked_articles_can_be_learned_from(spark):
+    paragraphs = lambda i: f"<h1>Flood {i}</h1>" + f"<p>{STORY * (1 + i % 4)}" * (2 + i % 5)
+    rows = [page(i, f"<div>{paragraphs(i)}</div>" + "<article></article>" * (i % 2)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id int, html string")
+    got = {r.page_id: r.t for r in pages.select("page_id", main_text(F.col("html"), learn_main_blocks(pages)).alias("t")).collect()}
+    for i in range(60):
+        assert got[i] == "\n\n".join([f"Flood {i}"] + [(STORY * (1 + i % 4)).strip()] * (2 + i % 5))
+    blank = spark.createDataFrame([(1, None), (2, ""), (3, "<p> </p>"), (None, "<nav>Home</nav>")], "page_id int, html string")
+    assert learn_main_blocks(blank) is None
+
+
 def test_few_pages_with_an_article_are_enough_to_learn(spark):
     rows = [page(i, f"<div><p>{STORY}</div>" + "<article></article>" * (i % 2)) for i in range(62) if i not in (2, 47)]
-    assert learn_main_blocks(spark.createDataFrame(rows, "page_id int, html string"), sample=3) is None
     rows += [page(i, f"<article><p>{STORY * 2}</article>") for i in (2, 47)]
     assert learn_main_blocks(spark.createDataFrame(rows, "page_id int, html string"), sample=3) is not None
 
