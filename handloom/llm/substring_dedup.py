@@ -60,7 +60,11 @@ def _smallest_runs(hashes: np.ndarray, stretch: int) -> np.ndarray:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterator[pa.RecordBatch]:
-    """Short runs to look up, each with the runs of twice its length to its left and right."""
+    """Short runs to look up, with what tells the runs of twice their length to the left and right apart.
+
+    Both fit one number, half of it each: among equal short runs, half a hash tells enough, and 0
+    stands for a side where the document ends too soon.
+    """
     for batch in chain.from_iterable(map(sliced, batches)):
         for i, text in enumerate(utf8(batch.column(1))):
             words = (text or b"").split()
@@ -69,13 +73,13 @@ def _seeds(batches: Iterator[pa.RecordBatch], window: int, short: int) -> Iterat
             of = run_hashes(words)
             runs, doubled = of(short), of(2 * short)
             at = _smallest_runs(runs, window - short + 1)
-            left, right = at - short, at
+            left, right = at - short, np.minimum(at, len(doubled) - 1)
+            sides = [np.where(fits, doubled[np.maximum(side, 0)] >> np.uint64(32) | np.uint64(1), np.uint64(0))
+                     for side, fits in ((left, left >= 0), (right, right == at))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(np.full(len(at), i))), pa.array(at),
-                 pa.array(runs[at].view(np.int64)),
-                 pa.array(doubled[np.maximum(left, 0)].view(np.int64), mask=left < 0),
-                 pa.array(doubled[np.minimum(right, len(doubled) - 1)].view(np.int64), mask=right >= len(doubled))],
-                names=["id", "at", "run", "left", "right"])
+                 pa.array(runs[at].view(np.int64)), pa.array((sides[0] << np.uint64(32) | sides[1]).view(np.int64))],
+                names=["id", "at", "run", "sides"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int, run: int) -> Iterator[pa.RecordBatch]:
@@ -109,10 +113,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     seeds = written(texts.mapInArrow(lambda b: merged(_seeds(b, window, short)),
-                                     f"id {id_type}, at bigint, run bigint, left bigint, right bigint"), "short_runs")
-    doubled = seeds.join(_repeated(seeds, "repeated_short_runs"), "run").select("id", F.explode(F.array(
-        F.struct((F.col("at") - short).alias("at"), F.col("left").alias("run")),
-        F.struct("at", F.col("right").alias("run")))).alias("x")).select("id", "x.*").filter("run IS NOT NULL")
+                                     f"id {id_type}, at bigint, run bigint, sides bigint"), "short_runs")
+    left, right = F.shiftrightunsigned("sides", 32), F.col("sides").bitwiseAND(F.lit((1 << 32) - 1))
+    doubled = seeds.join(_repeated(seeds, "repeated_short_runs"), "run").select("id", "run", F.explode(F.array(
+        F.struct((F.col("at") - short).alias("at"), F.lit("left").alias("side"), left.alias("half")),
+        F.struct(F.col("at"), F.lit("right").alias("side"), right.alias("half")))).alias("x")).filter(
+        "x.half <> 0").select("id", "x.at", F.xxhash64("run", "x.side", "x.half").alias("run"))
     doubled = written(doubled, "doubled_runs")
     found = (doubled.join(_repeated(doubled, "repeated_doubled_runs"), "run")
              .groupBy("id").agg(F.collect_set("at").alias("found")))
