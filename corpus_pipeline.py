@@ -24,9 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows without an id go. Of rows that share one, that with the smallest text stays.
+    """
     first = near_duplicates(docs, shingle=3, max_distance=3).filter("doc_id = component_id").select("doc_id")
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
+    same = Window.partitionBy("doc_id").orderBy("text")
     return (docs.join(first, "doc_id", "left_semi").withColumn("_n", F.row_number().over(same))
             .filter("_n = 1").select(*docs.columns))
 
@@ -41,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source by weight; what is taken twice gets a second row with a new id."""
+    """Take from each source by weight. Every row is an unbroken part of a document; further parts and copies get new ids."""
     return mixed_documents(docs).withColumn("n_chars", _length(docs)).select(*docs.columns)
 
 
