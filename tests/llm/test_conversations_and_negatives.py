@@ -2,6 +2,7 @@
 
 import functools
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -83,6 +84,21 @@ def test_no_conversations(spark):
     assert CR.repair_conversations(spark.createDataFrame([], "conv_id BIGINT, turn INT, role STRING, text STRING")).count() == 0
 
 
+def test_all_anchors_meet_all_rows_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(HN, "SHARD_ROWS", 50)
+    monkeypatch.setattr(HN, "ANCHOR_ROWS", 5)
+    frame = spark.createDataFrame([(i, i % 2, [1.0 + i % 2]) for i in range(200)], "id BIGINT, label INT, v ARRAY<DOUBLE>")
+    # Small groups would otherwise share a task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = HN.hard_negatives(frame, F.col("id") % 10 == 1, F.col("label"), "id", "v").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.anchor_id, r.positive_id, r.rank, r.negative_id) for r in found) == [
+        (anchor, positive, rank, 2 * rank - 2) for anchor in range(1, 200, 10)
+        for positive in [i for i in range(1, 13, 2) if i != anchor][:5] for rank in range(1, 11)]
+
+
 @pytest.mark.parametrize("shard", [8192, 50])
 def test_negatives_match_a_full_scan(spark, shard, monkeypatch):
     monkeypatch.setattr(HN, "SHARD_ROWS", shard)
@@ -106,6 +122,22 @@ def test_negatives_match_a_full_scan(spark, shard, monkeypatch):
     assert got == sorted(want) and len(want) > 100
 
 
+def test_rows_with_large_components_take_part(spark):
+    # Components whose squares need up to 26 decimal digits, while every score asked for fits in 64 bits.
+    random = np.random.default_rng(8)
+    rows = [(i, i % 2, (random.random(4) * 10.0 ** (i % 7)).tolist()) for i in range(1, 60)] + [(0, 0, [0.5, 0.25, 0.125, 1.0])]
+    rows += [(60, 0, [5e9, 1e8, 0.0, 3e9]), (61, 1, [3e9, 1e9, 1e7, 1e9])]
+    frame = spark.createDataFrame(rows, "id BIGINT, label INT, v ARRAY<DOUBLE>")
+    got = sorted(tuple(r) for r in HN.hard_negatives(frame, F.col("id") == 0, F.col("label"), "id", "v").collect())
+    whole = {i: (label, [math.floor(256 * x) for x in v]) for i, label, v in rows}
+    scores = sorted((-sum(a * b for a, b in zip(whole[0][1], v)), i, label == 0) for i, (label, v) in whole.items() if i)
+    want = []
+    for score, positive, _ in [s for s in scores if s[2]][:5]:
+        inside = [(i, -s) for s, i, same in scores if not same and 30 * -score <= 100 * -s <= 90 * -score][:10]
+        want += [(0, positive, rank, i, -score, s) for rank, (i, s) in enumerate(inside, 1)]
+    assert got == sorted(want) and got[-1][1:4] == (60, 1, 61)
+
+
 def test_search_stops_before_reading_all_rows():
     random = np.random.default_rng(7)
     vectors = np.concatenate([random.integers(-5, 5, (5000, 4)), random.integers(200, 256, (30, 4))])
