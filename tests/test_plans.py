@@ -2,10 +2,12 @@
 
 import pytest
 
+from handloom.plans import replay
 from handloom.plans import warehouse as wh
 from handloom.plans.report import customer_report, enrich_facts
-from handloom.sources.tables import read_feeds, read_warehouse
+from handloom.sources.tables import Feeds, read_feeds, read_warehouse
 from handloom.jobs import analytics
+from tests.fixtures import BATCH1, CUSTOMERS, frame
 from tests.helpers import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -49,3 +51,23 @@ def test_loading_the_same_batch_twice_changes_nothing(spark):
     twice = frozen(wh.load_warehouse(once, feeds, ts))
     for name in ("d_craftsman", "d_product", "d_customer", "f_order"):
         assert sorted(tuple(r) for r in getattr(once, name).collect()) == sorted(tuple(r) for r in getattr(twice, name).collect())
+
+
+def _without_broadcasts(spark, build):
+    """The plan for tables too large to send to every task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return _plan(build())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("stage, customer_shuffles", [
+    (wh.stage_sources, 1), (lambda orders, customers: replay.stage_days(Feeds(orders, customers)), 2)], ids=["load", "replay"])
+def test_staging_shuffles_the_feed_once_and_drops_repeated_rows(spark, stage, customer_shuffles):
+    orders = frame(spark, BATCH1[:1] * 2, "craft_products_orders")
+    customers = frame(spark, CUSTOMERS, "customers")
+    assert [r.customer_name for r in stage(orders, customers).collect()] == ["Ann"]
+    plan = _without_broadcasts(spark, lambda: stage(orders, customers))
+    assert plan.count("Exchange hashpartitioning") == 1 + customer_shuffles
