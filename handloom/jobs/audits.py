@@ -211,7 +211,7 @@ def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next load would overwrite: each existing dimension value the feed changes."""
     feeds = read_feeds(spark, data_dir)
     w = read_warehouse(spark, data_dir)
-    staged = stage_sources(feeds.orders, feeds.customers)
+    staged = fresh_store(spark, "dimension_changes").begin().scratch("staged", stage_sources(feeds.orders, feeds.customers))
     return AU.dimension_changes(staged, {"d_craftsman": w.d_craftsman, "d_product": w.d_product, "d_customer": w.d_customer})
 
 

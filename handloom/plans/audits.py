@@ -177,12 +177,12 @@ def dimension_changes(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFram
         dim = dims[spec.table]
         winners = dimension_winners(staged, spec).select(*spec.keys, *[F.col(a).alias(f"_new_{a}") for a in spec.attrs])
         matched = dim.join(winners, list(spec.keys), "inner")
-        for attr in spec.attrs:
-            data_type = dim.schema[attr].dataType.simpleString()
-            parts.append(matched.filter(~F.col(attr).eqNullSafe(F.col(f"_new_{attr}"))).select(
-                F.lit(spec.label).alias("dimension"), F.col(spec.id_col).cast("bigint").alias("id"),
-                F.lit(attr).alias("column_name"), _as_text(F.col(attr), data_type).alias("old_value"),
-                _as_text(F.col(f"_new_{attr}"), data_type).alias("new_value")))
+        values = [F.struct(F.lit(attr).alias("column_name"), _as_text(F.col(attr), data_type).alias("old_value"),
+                           _as_text(F.col(f"_new_{attr}"), data_type).alias("new_value"),
+                           (~F.col(attr).eqNullSafe(F.col(f"_new_{attr}"))).alias("_changed"))
+                  for attr in spec.attrs for data_type in [dim.schema[attr].dataType.simpleString()]]
+        parts.append(matched.select(F.lit(spec.label).alias("dimension"), F.col(spec.id_col).cast("bigint").alias("id"),
+                                    F.inline(F.array(*values))).filter("_changed").drop("_changed"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -4,6 +4,7 @@ import pytest
 
 from handloom.plans import replay
 from handloom.plans import warehouse as wh
+from handloom.plans.audits import dimension_changes
 from handloom.plans.report import customer_report, enrich_facts
 from handloom.sources.tables import Feeds, read_feeds, read_warehouse
 from handloom.jobs import analytics
@@ -71,3 +72,9 @@ def test_staging_shuffles_the_feed_once_and_drops_repeated_rows(spark, stage, cu
     assert [r.customer_name for r in stage(orders, customers).collect()] == ["Ann"]
     plan = _without_broadcasts(spark, lambda: stage(orders, customers))
     assert plan.count("Exchange hashpartitioning") == 1 + customer_shuffles
+
+
+def test_dimension_changes_join_each_dimension_once(spark):
+    staged = wh.stage_sources(read_feeds(spark, data_dir()).orders, read_feeds(spark, data_dir()).customers).limit(10).checkpoint()
+    dims = {spec.table: getattr(read_warehouse(spark, data_dir()), spec.table) for spec in wh.DIMENSIONS}
+    assert _without_broadcasts(spark, lambda: dimension_changes(staged, dims)).count("SortMergeJoin") == 3
