@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from handloom.functions.expressions import age_years, fee_whole, mean_half_up
+from handloom.functions.expressions import age_years, fee_whole, mean_half_up, nulls_last
 from handloom.operators.dedupe import pick_one
 from handloom.operators.graph import components, connected_components
 from handloom.operators.history import scd2_versions
@@ -42,6 +42,15 @@ def test_equal_groups_like_ntile(spark):
         assert got == expected
 
 
+def test_pick_one_carries_a_column_of_the_order_once(spark):
+    rows = spark.createDataFrame([(1, None, 5), (1, "b", 6), (1, "a", 7), (2, None, 8)], "k INT, v STRING, n INT")
+    picked = pick_one(rows, ["k"], nulls_last("v"), ["v", "n"])
+    assert sorted(map(tuple, picked.collect())) == [(1, "a", 7), (2, None, 8)]
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    carried = plan[plan.index("min(struct("):]
+    assert carried[:carried.index("\n")].count(", v#") == 1
+
+
 def test_pick_one_breaks_ties_with_nulls_last(spark):
     df = spark.createDataFrame([(1, 5, None), (1, 5, "b"), (1, 4, "a"), (2, None, "z"), (2, 1, None)],
                                "k int, ts int, v string")
