@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from handloom.llm import language_model
 from handloom.llm.language_id import LanguageModel, language_of, learn_languages
-from handloom.llm.language_model import score_texts
+from handloom.llm.language_model import learn_model, score_texts
 from handloom.llm.mixing import mix_plan, mixed_documents, permuted, source_targets, unbroken_parts
 from handloom.llm.packing import Encoder, pack_documents
 from handloom.llm.simhash_dedup import fingerprint, near_duplicates
@@ -182,6 +183,16 @@ def test_scores_count_words_and_prefer_familiar_text(spark, docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_every_training_word_teaches_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LESSONS_PER_TASK", 30_000)
+    words = spark.range(70_000).select(F.hex(F.xxhash64("id")).alias("word"), F.lit(1).alias("times"))
+    unused = spark.createDataFrame([("unused", 0)], "word string, times int")
+    model, again = learn_model(words.union(unused)), learn_model(words.repartition(3))
+    bits = words.agg(F.sum(8 * (F.length("word") + 1))).first()[0]
+    assert model.lessons[0].sum() == bits
+    assert np.array_equal(model.weights, again.weights) and np.array_equal(model.refined, again.refined)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs, empty):
     left = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
